@@ -58,7 +58,9 @@ def _state_aggs() -> list:
     ]
 
 
-def _state_columns(df: DataFrame) -> DataFrame:
+def state_columns(df: DataFrame) -> DataFrame:
+    """From the ``_hi``/``_lo`` aggregates: ``last_saved_at``, ``is_final``
+    and ``state``."""
     hi_kind = F.col("_hi.kind")
     lo_kind = -F.col("_lo.neg_kind")
     state = (
@@ -79,7 +81,7 @@ def sheet_states(checklist: DataFrame) -> DataFrame:
     ``last_saved_at``, ``is_final`` and ``state`` (completed, not_relevant or
     pending)."""
     saves = checklist_saves(checklist)
-    return _state_columns(saves.groupBy("workbook_id", "sheet").agg(*_state_aggs()))
+    return state_columns(saves.groupBy("workbook_id", "sheet").agg(*_state_aggs()))
 
 
 def current_checklist_status(checklist: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ def current_checklist_status(checklist: DataFrame) -> DataFrame:
     agg = saves.groupBy("workbook_id", F.col("canonical").alias("sheet")).agg(
         *_state_aggs(), F.count_distinct("_row").cast("int").alias("n_saves")
     )
-    return _state_columns(agg).select("workbook_id", "sheet", "last_saved_at", "is_final", "n_saves")
+    return state_columns(agg).select("workbook_id", "sheet", "last_saved_at", "is_final", "n_saves")
 
 
 def workbook_sheets(workbooks: DataFrame, checklist: DataFrame) -> DataFrame:
@@ -107,7 +109,11 @@ def workbook_sheets(workbooks: DataFrame, checklist: DataFrame) -> DataFrame:
     per-workbook aggregation both run on that partitioning.  Each workbook
     collects at most fifteen states.
     """
-    states = sheet_states(checklist.repartition("workbook_id"))
+    return sheets_from_states(workbooks, sheet_states(checklist.repartition("workbook_id")))
+
+
+def sheets_from_states(workbooks: DataFrame, states: DataFrame) -> DataFrame:
+    """The ``sheets`` array per registered workbook from per-sheet states."""
     per_wb = states.groupBy("workbook_id").agg(
         F.map_from_entries(
             F.collect_list(F.struct("sheet", F.struct("state", "last_saved_at")))
@@ -128,6 +134,13 @@ def workbook_sheets(workbooks: DataFrame, checklist: DataFrame) -> DataFrame:
     )
 
 
+def gate_from_states(workbooks: DataFrame, states: DataFrame) -> DataFrame:
+    """:func:`checklist_gate` from per-sheet states (as kept by a stream)."""
+    return _gate_columns(sheets_from_states(workbooks, states)).select(
+        "workbook_id", "ready", "n_pending", "completed_on"
+    )
+
+
 def _gate_columns(df: DataFrame) -> DataFrame:
     final = F.filter("sheets", lambda x: x.state.isin(COMPLETED, NOT_RELEVANT))
     n_final = F.size(final)
