@@ -77,31 +77,32 @@ def workbook_row_counts(workbooks: DataFrame, tables: Mapping[str, DataFrame]) -
 def column_profile(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """Per table and top-level column: rows, NULLs (exact) and estimated
     distinct non-NULL values (HyperLogLog++, ``rsd`` relative standard
-    deviation).  One aggregation per table computes every column at once."""
-    out = None
+    deviation).
+
+    Each row is turned into one ``(table, column, value hash, is NULL)`` entry
+    per column and all tables are stacked, so a single aggregation keyed by
+    (table, column) computes every profile with one sketch per column: each
+    task keeps one small sketch per key and the shuffle carries only sketches.
+    Values are compared exactly through their 64-bit hash.
+    """
+    longs = None
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, c in enumerate(df.columns):
-            col = F.col(f"`{c}`")
-            aggs.append(F.count(col).alias(f"_nn{i}"))
-            aggs.append(F.approx_count_distinct(col, rsd).alias(f"_nd{i}"))
-        wide = df.agg(*aggs)
         entries = F.array(
             *[
                 F.struct(
                     F.lit(c).alias("column_name"),
-                    (F.col("_rows") - F.col(f"_nn{i}")).alias("n_nulls"),
-                    F.col(f"_nd{i}").cast("double").alias("n_distinct_est"),
+                    F.col(f"`{c}`").isNull().alias("is_null"),
+                    F.xxhash64(F.col(f"`{c}`")).alias("h"),
                 )
-                for i, c in enumerate(df.columns)
+                for c in df.columns
             ]
         )
-        long = wide.select(F.col("_rows").alias("n_rows"), F.explode(entries).alias("e")).select(
-            F.lit(name).alias("table_name"),
-            F.col("e.column_name").alias("column_name"),
-            "n_rows",
-            F.col("e.n_nulls").alias("n_nulls"),
-            F.col("e.n_distinct_est").alias("n_distinct_est"),
+        long = df.select(F.lit(name).alias("table_name"), F.explode(entries).alias("e")).select(
+            "table_name", "e.column_name", "e.is_null", "e.h"
         )
-        out = long if out is None else out.unionByName(long)
-    return out
+        longs = long if longs is None else longs.unionByName(long)
+    return longs.groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("is_null"), 1)).alias("n_nulls"),
+        F.approx_count_distinct(F.when(~F.col("is_null"), F.col("h")), rsd).cast("double").alias("n_distinct_est"),
+    )

@@ -32,13 +32,18 @@ def ingest_stream(spark: SparkSession, base_dir: str, table: str, max_files_per_
     """A file stream over one table of ``base_dir``; its schema is taken from
     the files already there."""
     path = table_path(base_dir, table)
+    f, root = pafs.FileSystem.from_uri(path)
+    if f.get_file_info(root).type == pafs.FileType.Directory:
+        # A folder of deliveries: every Parquet file below it, at any depth.
+        schema = spark.read.option("recursiveFileLookup", "true").parquet(path).schema
+        reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(path)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    f, root = pafs.FileSystem.from_uri(path)
-    if f.get_file_info(root).type == pafs.FileType.Directory:
-        return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(base_dir.rstrip("/"))
 
 
