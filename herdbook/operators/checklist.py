@@ -5,11 +5,13 @@ current saves are those with its latest ``updated_at``; the sheet is final
 when all of them are ``Completed`` or ``Not relevant``.  A workbook is ready
 when all fifteen data sheets are final.
 
-Per (workbook, sheet) the state is one aggregation: the maximum of
-``struct(updated_at, kind)`` gives the latest time together with the
-highest status kind at that time, and the maximum of
-``struct(updated_at, -kind)`` the lowest.  Repeated saves change neither, and
-the same aggregation works on a stream.
+Per (workbook, sheet) the state is one aggregation over one long per save,
+``micros(updated_at) * 4 + kind``: its maximum gives the latest time together
+with the highest status kind at that time, and the maximum of
+``micros * 4 + (2 - kind)`` the lowest.  Both are plain ``max`` of a long, so
+Spark aggregates them in hash aggregation with partial (map-side) merging;
+repeated saves change neither, and the same aggregation works on a stream and
+as a merge rule.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from herdbook.functions.sheets import (
     EXPECTED_SHEETS,
     KIND_COMPLETED,
     KIND_NOT_RELEVANT,
+    KIND_PENDING,
     canonical_sheet,
     expected_sheets_array,
     status_kind,
@@ -51,25 +54,31 @@ def checklist_saves(checklist: DataFrame) -> DataFrame:
     )
 
 
-def _state_aggs() -> list:
+def state_aggs() -> list:
+    """The two aggregates ``_hi`` and ``_lo`` of a sheet's saves."""
+    micros4 = F.unix_micros("updated_at") * F.lit(4)
     return [
-        F.max(F.struct("updated_at", "kind")).alias("_hi"),
-        F.max(F.struct("updated_at", (-F.col("kind")).alias("neg_kind"))).alias("_lo"),
+        F.max(micros4 + F.col("kind")).alias("_hi"),
+        F.max(micros4 + (F.lit(KIND_PENDING) - F.col("kind"))).alias("_lo"),
     ]
 
 
+def _low2(c):
+    return F.pmod(c, F.lit(4))
+
+
 def state_columns(df: DataFrame) -> DataFrame:
     """From the ``_hi``/``_lo`` aggregates: ``last_saved_at``, ``is_final``
     and ``state``."""
-    hi_kind = F.col("_hi.kind")
-    lo_kind = -F.col("_lo.neg_kind")
+    hi_kind = _low2(F.col("_hi"))
+    lo_kind = F.lit(KIND_PENDING) - _low2(F.col("_lo"))
     state = (
         F.when(hi_kind == KIND_COMPLETED, F.lit(COMPLETED))
         .when((hi_kind == KIND_NOT_RELEVANT) & (lo_kind == KIND_NOT_RELEVANT), F.lit(NOT_RELEVANT))
         .otherwise(F.lit(PENDING))
     )
     return (
-        df.withColumn("last_saved_at", F.col("_hi.updated_at"))
+        df.withColumn("last_saved_at", F.timestamp_micros(F.expr("(_hi - pmod(_hi, 4)) div 4")))
         .withColumn("is_final", hi_kind <= KIND_NOT_RELEVANT)
         .withColumn("state", state)
         .drop("_hi", "_lo")
@@ -81,7 +90,7 @@ def sheet_states(checklist: DataFrame) -> DataFrame:
     ``last_saved_at``, ``is_final`` and ``state`` (completed, not_relevant or
     pending)."""
     saves = checklist_saves(checklist)
-    return state_columns(saves.groupBy("workbook_id", "sheet").agg(*_state_aggs()))
+    return state_columns(saves.groupBy("workbook_id", "sheet").agg(*state_aggs()))
 
 
 def current_checklist_status(checklist: DataFrame) -> DataFrame:
@@ -95,7 +104,7 @@ def current_checklist_status(checklist: DataFrame) -> DataFrame:
         F.struct(*[F.col(f"`{c}`") for c in checklist.columns]).alias("_row"),
     ).where(F.col("canonical").isNotNull())
     agg = saves.groupBy("workbook_id", F.col("canonical").alias("sheet")).agg(
-        *_state_aggs(), F.count_distinct("_row").cast("int").alias("n_saves")
+        *state_aggs(), F.count_distinct("_row").cast("int").alias("n_saves")
     )
     return state_columns(agg).select("workbook_id", "sheet", "last_saved_at", "is_final", "n_saves")
 

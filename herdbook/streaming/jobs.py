@@ -162,10 +162,7 @@ def stream_checklist_gate(spark: SparkSession, base_dir: str, out: str | None =
     workbooks = read_table(spark, base_dir, "workbooks")
     s = ingest_stream(spark, base_dir, "checklist_entries")
     saves = checklist.checklist_saves(s)
-    agg = saves.groupBy("workbook_id", "sheet").agg(
-        F.max(F.struct("updated_at", "kind")).alias("_hi"),
-        F.max(F.struct("updated_at", (-F.col("kind")).alias("neg_kind"))).alias("_lo"),
-    )
+    agg = saves.groupBy("workbook_id", "sheet").agg(*checklist.state_aggs())
     batches_to_folder(agg, states, ckpt, output_mode="update")
     latest = (
         spark.read.parquet(states)
@@ -186,10 +183,7 @@ def merge_checklist_batch(spark: SparkSession, target: str, saves: DataFrame) ->
     (workbook_id, sheet): later saves replace the stored state, saves at the
     same time join it, earlier ones are ignored.  The rule is a maximum, so
     batches may come in any order and any number of times."""
-    batch = checklist.checklist_saves(saves).groupBy("workbook_id", "sheet").agg(
-        F.max(F.struct("updated_at", "kind")).alias("_hi"),
-        F.max(F.struct("updated_at", (-F.col("kind")).alias("neg_kind"))).alias("_lo"),
-    )
+    batch = checklist.checklist_saves(saves).groupBy("workbook_id", "sheet").agg(*checklist.state_aggs())
 
     def combine(df: DataFrame) -> DataFrame:
         return df.groupBy("workbook_id", "sheet", "_bucket").agg(F.max("_hi").alias("_hi"), F.max("_lo").alias("_lo"))
