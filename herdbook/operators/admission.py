@@ -2,9 +2,10 @@
 complete go on to publication; every other row is held with a reason.
 
 The sheet tables are large and skewed by workbook; the admission table has
-one row per workbook.  The semi join keeps the sheet rows where they are when
-Spark broadcasts the measured-small admission side, and adaptive execution
-splits skewed partitions when both sides must be shuffled.
+one row per workbook.  It is materialised once and broadcast when its row
+count is under a fixed bound, so the sheet rows are filtered where they are
+read, with no shuffle; beyond the bound both sides are shuffled and adaptive
+execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdbook.operators.checklist import checklist_gate
+from herdbook.operators.sizing import broadcast_if_small
 from herdbook.operators.submissions import is_official
 
 
@@ -34,15 +36,18 @@ def admitted_workbooks(workbooks: DataFrame, checklist: DataFrame) -> DataFrame:
 def admit_rows(rows: DataFrame, workbooks: DataFrame, checklist: DataFrame) -> DataFrame:
     """The rows of a sheet table whose workbook is admitted, unchanged and
     with repeats kept."""
-    return rows.join(admitted_workbooks(workbooks, checklist), "workbook_id", "left_semi").select(*rows.columns)
+    ids = broadcast_if_small(admitted_workbooks(workbooks, checklist))
+    return rows.join(ids, "workbook_id", "left_semi").select(*rows.columns)
 
 
 def held_rows(rows: DataFrame, workbooks: DataFrame, checklist: DataFrame) -> DataFrame:
     """The rows not admitted, with ``reason``: ``unknown_workbook``,
     ``unofficial`` or ``not_ready``.  Together with :func:`admit_rows` every
     input row is counted exactly once."""
-    adm = workbook_admission(workbooks, checklist).select(
-        "workbook_id", F.col("official").alias("_official"), F.col("admitted").alias("_admitted")
+    adm = broadcast_if_small(
+        workbook_admission(workbooks, checklist).select(
+            "workbook_id", F.col("official").alias("_official"), F.col("admitted").alias("_admitted")
+        )
     )
     reason = (
         F.when(F.col("_official").isNull(), F.lit("unknown_workbook"))

@@ -1,0 +1,23 @@
+"""Broadcasting a side only when its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from herdbook.session import ensure_checkpoint_dir
+
+# Rows of a workbook-level side (a few ids and flags per row) that may be
+# broadcast to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Materialise ``df`` once with ``checkpoint`` (in the session's
+    checkpoint folder, which cuts its lineage so it is not computed again),
+    count it, and mark it for broadcast only when it has at most ``max_rows``
+    rows; a larger side is joined by shuffle, with adaptive execution
+    splitting skewed partitions."""
+    ensure_checkpoint_dir(df.sparkSession)
+    materialised = df.checkpoint(eager=True)
+    return F.broadcast(materialised) if materialised.count() <= max_rows else materialised
