@@ -13,6 +13,7 @@ import hashlib
 import json
 import os
 import re
+import struct
 from functools import cache
 from operator import attrgetter
 
@@ -76,10 +77,10 @@ class ForcedBoundaryCodec:
         self.split = regex.compile(SPLIT)
         contents = sorted(self.special, key=len, reverse=True)
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, contents)) + ")") if contents else None
-        self.kept: dict[str, tuple[int, ...]] = {}
+        self.kept: dict[str, bytes] = {}
 
-    def _word_ids(self, word: str) -> tuple[int, ...]:
-        """Ids of one word with the white space before it: its fragments
+    def _word_ids(self, word: str) -> bytes:
+        """Packed ids of one word with the white space before it: its fragments
         between forced boundaries, encoded independently and concatenated."""
         ids: list[int] = []
         whole = word[word[0] == " " :].isalpha()
@@ -93,23 +94,23 @@ class ForcedBoundaryCodec:
                         ids += map(TOKEN_ID, self.model.tokenize(text[start:end]))
                         start = end
             ids += map(TOKEN_ID, self.model.tokenize(text[start:]))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) <= KEPT_LENGTH:
             if len(self.kept) >= KEPT_WORDS:
                 self.kept.clear()
-            self.kept[word] = tuple(ids)
-        return tuple(ids)
+            self.kept[word] = packed
+        return packed
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text.  Special tokens' own strings become their ids."""
-        ids: list[int] = []
+        ids: list[bytes] = []
         kept = self.kept
         for part in self.at_special.split(text) if self.at_special else [text]:
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(struct.pack("<I", self.special[part]))
                 continue
-            for word in WORDS.findall(part):
-                ids += kept.get(word) or self._word_ids(word)
-        return np.array(ids, "<u4")
+            ids += [kept.get(word) or self._word_ids(word) for word in WORDS.findall(part)]
+        return np.frombuffer(b"".join(ids), "<u4")
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, special tokens included; bytes that are no UTF-8
