@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdbook.sources.parquet import read_table
@@ -170,15 +170,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
+def _leaks(matcher: ItemMatcher, text: Column) -> Column:
+    """Whether a text column holds an item of the matcher."""
+
+    @F.arrow_udf("boolean")
+    def leaks(texts: pa.Array) -> pa.Array:
+        return pa.array([bool(matcher.matches(normalised(t.as_py()))) for t in texts], pa.bool_())
+
+    return leaks(text)
+
+
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no test item, unchanged."""
     for matcher in item_blocks(benchmark):
-
-        @F.arrow_udf("boolean")
-        def leaks(texts: pa.Array, matcher: ItemMatcher = matcher) -> pa.Array:
-            return pa.array([bool(matcher.matches(normalised(t.as_py()))) for t in texts], pa.bool_())
-
-        docs = docs.where(~leaks(F.col("text")))
+        docs = docs.where(~_leaks(matcher, F.col("text")))
     return docs
 
 

@@ -135,6 +135,16 @@ def near_copies(
     )
 
 
+def drop_near_copies(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """The rows of ``docs`` with one document of each linked group: that with
+    the smallest id.  Rows without an id and rows that repeat that id stay."""
+    found = near_copies(docs, id_col, text_col, words, distance).where(F.col(id_col) != F.col("component_id"))
+    copies = found.select(F.col(id_col).alias("copy")).distinct()
+    return docs.alias("d").join(copies.alias("c"), F.col(f"d.{id_col}") == F.col("c.copy"), "left_anti")
+
+
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near copies over all of ``documents``."""
     return near_copies(read_table(spark, base_dir, "documents"))
