@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from herdbook.sources.parquet import read_table
 WINDOW = 20
 
 # A chunk ends with the document that fills so many bytes of text.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 5 << 20
 
 # Buckets: so many at least, and one more for each so many bytes of text.
 MIN_BUCKETS = 256
@@ -107,7 +109,7 @@ def window_hashes(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray,
     return _mixed(rolled[inside]), owner, np.flatnonzero(inside) - first[owner]
 
 
-def later_occurrences(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+def later_occurrences(ids: np.ndarray, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Flags the windows whose hash also stands at a smaller (id, place)."""
     later = np.zeros(len(hashes), bool)
     order = np.argsort(hashes)
@@ -124,28 +126,40 @@ def later_occurrences(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray) -
     return later
 
 
-def _planes(numbers: np.ndarray, kind: str) -> bytes:
-    """Differences of numbers, byte by byte, so that equal high bytes lie
-    together and compress well."""
-    steps = np.diff(numbers.astype(kind), prepend=np.zeros(1, kind))
-    return steps.view(np.uint8).reshape(len(steps), -1).T.tobytes()
+def _planes(numbers: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones, and so on: equal
+    high bytes lie together and compress well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
 
 
 def _from_planes(data: np.ndarray, kind: str) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.cumsum(np.ascontiguousarray(data.reshape(width, -1).T).view(kind).ravel(), dtype=kind)
+    return np.ascontiguousarray(data.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def _pack(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray) -> bytes:
-    return hashes.view(np.uint8).reshape(-1, 8)[:, :7].tobytes() + _planes(ids, "<i8") + _planes(places, "<u4")
+def _pack(ids: np.ndarray, places: np.ndarray, hashes: np.ndarray) -> bytes:
+    """Windows in the order of their ids; of a hash, seven bytes."""
+    steps = np.diff(ids, prepend=np.int64(0))
+    return _planes(steps) + _planes(places.astype("<u4")) + hashes.view(np.uint8).reshape(-1, 8)[:, :7].tobytes()
 
 
 def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data = np.frombuffer(packed, np.uint8)
     n = len(data) // 19
     hashes = np.zeros((n, 8), np.uint8)
-    hashes[:, :7] = data[: 7 * n].reshape(-1, 7)
-    return hashes.view("<u8").ravel(), _from_planes(data[7 * n : 15 * n], "<i8"), _from_planes(data[15 * n :], "<u4")
+    hashes[:, :7] = data[12 * n :].reshape(-1, 7)
+    return np.cumsum(_from_planes(data[: 8 * n], "<i8")), _from_planes(data[8 * n : 12 * n], "<u4"), hashes.view("<u8").ravel()
+
+
+def _pack_marks(ids: np.ndarray, places: np.ndarray, slices: int) -> list[tuple[int, bytes]]:
+    """Marked windows packed by the slice of documents to which they belong."""
+    part = (_mixed(ids.view(np.uint64)) % np.uint64(slices)).astype(np.int64)
+    order = np.lexsort((ids, part))
+    cuts = np.searchsorted(part[order], np.arange(slices + 1))
+    rows = []
+    for i in np.flatnonzero(np.diff(cuts)):
+        own = order[cuts[i] : cuts[i + 1]]
+        rows.append((int(i), _planes(np.diff(ids[own], prepend=np.int64(0))) + _planes(places[own].astype("<u4"))))
+    return rows
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array]]:
@@ -168,58 +182,59 @@ def _bucket_rows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -
         hashes, text, places = window_hashes(texts, window)
         if not len(hashes):
             continue
-        owners = ids[text]
-        later = later_occurrences(hashes, owners, places)
+        windows = (ids[text], places, hashes)
+        later = later_occurrences(*windows)
         bucket = (hashes >> np.uint64(40)).astype(np.int64) % buckets
-        rows = [(int(bucket[0]), True, _pack(hashes[later], owners[later], places[later]))] if later.any() else []
+        rows = [(int(bucket[0]), True, _pack(*(part[later] for part in windows)))] if later.any() else []
         left = np.flatnonzero(~later)
         left = left[np.argsort(bucket[left], kind="stable")]
         cuts = np.searchsorted(bucket[left], np.arange(buckets + 1))
         for b in np.flatnonzero(np.diff(cuts)):
             own = left[cuts[b] : cuts[b + 1]]
-            rows.append((int(b), False, _pack(hashes[own], owners[own], places[own])))
+            rows.append((int(b), False, _pack(*(part[own] for part in windows))))
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", "marked", "packed"])
 
 
-def _marked_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``id`` and ``places`` of marked windows, of rows that come bucket by
-    bucket."""
-    bucket, waiting, marks, n_marks = None, [], [], 0
+def _by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple]]]:
+    """Rows that come sorted by their first column, gathered by it."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for key, own in groupby(rows, itemgetter(0)):
+        yield key, list(own)
+
 
-    def finished() -> int:
-        if not waiting:
-            return 0
-        hashes, ids, places = (np.concatenate(part) for part in zip(*waiting))
-        waiting.clear()
-        later = later_occurrences(hashes, ids, places)
-        marks.append((ids[later], places[later]))
-        return int(later.sum())
+def _marked_rows(batches: Iterator[pa.RecordBatch], slices: int) -> Iterator[pa.RecordBatch]:
+    """The marked windows of rows that come bucket by bucket, packed by slice
+    of documents."""
+    marks: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def by_id() -> pa.RecordBatch:
-        ids, places = (np.concatenate(part) for part in zip(*marks))
+    def packed() -> pa.RecordBatch:
+        rows = _pack_marks(*(np.concatenate(part) for part in zip(*marks)), slices)
         marks.clear()
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.binary()))], ["slice", "packed"])
+
+    for _, rows in _by_key(batches):
+        marks += [_unpack(data)[:2] for _, marked, data in rows if marked]
+        found = [_unpack(data) for _, marked, data in rows if not marked]
+        if found:
+            windows = [np.concatenate(part) for part in zip(*found)]
+            later = later_occurrences(*windows)
+            marks.append((windows[0][later], windows[1][later]))
+        if sum(len(ids) for ids, _ in marks) > MARKS:
+            yield packed()
+    if marks:
+        yield packed()
+
+
+def _document_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``id`` and ``places`` of rows that come slice by slice."""
+    for _, rows in _by_key(batches):
+        parts = [np.frombuffer(data, np.uint8) for _, data in rows]
+        ids = np.concatenate([np.cumsum(_from_planes(data[: len(data) // 12 * 8], "<i8")) for data in parts])
+        places = np.concatenate([_from_planes(data[len(data) // 12 * 8 :], "<u4") for data in parts])
         order = np.argsort(ids, kind="stable")
         own, first = np.unique(ids[order], return_index=True)
         lists = pa.ListArray.from_arrays(pa.array([*first, len(ids)], pa.int32()), pa.array(places[order].astype(np.int32)))
-        return pa.RecordBatch.from_arrays([pa.array(own), lists], ["id", "places"])
-
-    for batch in batches:
-        for b, marked, packed in zip(*(column.to_pylist() for column in batch.columns)):
-            if b != bucket:
-                n_marks += finished()
-                bucket = b
-            found = _unpack(packed)
-            if marked:
-                marks.append(found[1:])
-                n_marks += len(found[0])
-            else:
-                waiting.append(found)
-            if n_marks > MARKS:
-                yield by_id()
-                n_marks = 0
-    finished()
-    if marks:
-        yield by_id()
+        yield pa.RecordBatch.from_arrays([pa.array(own), lists], ["id", "places"])
 
 
 def repeated_windows(docs: DataFrame, id_col: str, text_col: str, window: int = WINDOW) -> DataFrame:
@@ -230,8 +245,10 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, window: int =
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = MIN_BUCKETS + size // BUCKET_BYTES
     packed = texts.mapInArrow(lambda rows: _bucket_rows(rows, window, buckets), "bucket long, marked boolean, packed binary")
-    marks = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_marked_rows, "id long, places array<int>")
-    return marks.groupBy("id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    by_bucket = packed.repartition("bucket").sortWithinPartitions("bucket")
+    marks = by_bucket.mapInArrow(lambda rows: _marked_rows(rows, buckets), "slice long, packed binary")
+    by_slice = marks.repartition("slice").sortWithinPartitions("slice")
+    return by_slice.mapInArrow(_document_rows, "id long, places array<int>")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
