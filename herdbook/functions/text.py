@@ -111,10 +111,3 @@ def export_stem(share, schema, name, ascii_only: bool = False) -> Column:
     """
     joined = F.concat_ws("__", as_col(share), as_col(schema), as_col(name))
     return F.regexp_replace(joined, STEM_ASCII if ascii_only else STEM_UNICODE, "_")
-
-
-def export_stem_str(share: str, schema: str, name: str, ascii_only: bool = False) -> str:
-    joined = "__".join([share, schema, name])
-    if ascii_only:
-        return re.sub(r"[^A-Za-z0-9._-]", "_", joined)
-    return "".join(ch if (ch.isalnum() or ch in "._-") else "_" for ch in joined)

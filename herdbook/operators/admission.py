@@ -1,11 +1,10 @@
 """Admission of sheet rows: only rows of official workbooks whose checklist is
 complete go on to publication; every other row is held with a reason.
 
-The sheet tables are large and skewed by workbook; the admission table has
-one row per workbook.  It is materialised once and broadcast when its row
-count is under a fixed bound, so the sheet rows are filtered where they are
-read, with no shuffle; beyond the bound both sides are shuffled and adaptive
-execution splits skewed partitions.
+The sheet tables are large and skewed by workbook; the admission table has one
+row per workbook.  It is written once to the shared work folder and read back,
+so every table is joined to the same stored gate and Spark chooses each join
+from the table's real size.
 """
 
 from __future__ import annotations
@@ -14,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdbook.operators.checklist import checklist_gate
-from herdbook.operators.sizing import broadcast_if_small
 from herdbook.operators.submissions import is_official
+from herdbook.session import job_dir, new_run_id
 
 
 def workbook_admission(workbooks: DataFrame, checklist: DataFrame) -> DataFrame:
@@ -33,22 +32,30 @@ def admitted_workbooks(workbooks: DataFrame, checklist: DataFrame) -> DataFrame:
     return workbook_admission(workbooks, checklist).where("admitted").select("workbook_id")
 
 
+def stored_admission(workbooks: DataFrame, checklist: DataFrame) -> DataFrame:
+    """:func:`workbook_admission`, written to a new folder and read back."""
+    spark = workbooks.sparkSession
+    folder = f"{job_dir(spark, 'admission')}/{new_run_id()}"
+    workbook_admission(workbooks, checklist).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def admitted_rows(rows: DataFrame, admission: DataFrame) -> DataFrame:
+    """The rows of a sheet table whose workbook ``admission`` admits, unchanged
+    and with repeats kept."""
+    return rows.join(admission.where("admitted").select("workbook_id"), "workbook_id", "left_semi").select(*rows.columns)
+
+
 def admit_rows(rows: DataFrame, workbooks: DataFrame, checklist: DataFrame) -> DataFrame:
-    """The rows of a sheet table whose workbook is admitted, unchanged and
-    with repeats kept."""
-    ids = broadcast_if_small(admitted_workbooks(workbooks, checklist))
-    return rows.join(ids, "workbook_id", "left_semi").select(*rows.columns)
+    """:func:`admitted_rows` under the current checklist."""
+    return admitted_rows(rows, stored_admission(workbooks, checklist))
 
 
-def held_rows(rows: DataFrame, workbooks: DataFrame, checklist: DataFrame) -> DataFrame:
+def rows_held(rows: DataFrame, admission: DataFrame) -> DataFrame:
     """The rows not admitted, with ``reason``: ``unknown_workbook``,
-    ``unofficial`` or ``not_ready``.  Together with :func:`admit_rows` every
+    ``unofficial`` or ``not_ready``.  Together with :func:`admitted_rows` every
     input row is counted exactly once."""
-    adm = broadcast_if_small(
-        workbook_admission(workbooks, checklist).select(
-            "workbook_id", F.col("official").alias("_official"), F.col("admitted").alias("_admitted")
-        )
-    )
+    adm = admission.select("workbook_id", F.col("official").alias("_official"), F.col("admitted").alias("_admitted"))
     reason = (
         F.when(F.col("_official").isNull(), F.lit("unknown_workbook"))
         .when(~F.col("_official"), F.lit("unofficial"))
@@ -60,3 +67,8 @@ def held_rows(rows: DataFrame, workbooks: DataFrame, checklist: DataFrame) -> Da
         .withColumn("reason", reason)
         .drop("_official", "_admitted")
     )
+
+
+def held_rows(rows: DataFrame, workbooks: DataFrame, checklist: DataFrame) -> DataFrame:
+    """:func:`rows_held` under the current checklist."""
+    return rows_held(rows, stored_admission(workbooks, checklist))

@@ -111,8 +111,10 @@ def current_checklist_status(checklist: DataFrame) -> DataFrame:
 
 def workbook_sheets(workbooks: DataFrame, checklist: DataFrame) -> DataFrame:
     """Per registered workbook: ``sheets``, an array of the fifteen expected
-    sheets in order, each ``struct(sheet, state, last_saved_at)`` where state
-    is completed, not_relevant, pending or missing.
+    sheets in order, each ``struct(sheet, state, is_final, last_saved_at)``
+    where state is completed, not_relevant, pending or missing.  A sheet saved
+    as completed and as not relevant at one time is final, but its state is
+    pending, as it counts for neither.
 
     The checklist is hash-partitioned by workbook once; the per-sheet and the
     per-workbook aggregation both run on that partitioning.  Each workbook
@@ -125,7 +127,7 @@ def sheets_from_states(workbooks: DataFrame, states: DataFrame) -> DataFrame:
     """The ``sheets`` array per registered workbook from per-sheet states."""
     per_wb = states.groupBy("workbook_id").agg(
         F.map_from_entries(
-            F.collect_list(F.struct("sheet", F.struct("state", "last_saved_at")))
+            F.collect_list(F.struct("sheet", F.struct("state", "is_final", "last_saved_at")))
         ).alias("_m")
     )
     sheets = F.transform(
@@ -133,6 +135,7 @@ def sheets_from_states(workbooks: DataFrame, states: DataFrame) -> DataFrame:
         lambda s: F.struct(
             s.alias("sheet"),
             F.coalesce(F.try_element_at(F.col("_m"), s).getField("state"), F.lit(MISSING)).alias("state"),
+            F.coalesce(F.try_element_at(F.col("_m"), s).getField("is_final"), F.lit(False)).alias("is_final"),
             F.try_element_at(F.col("_m"), s).getField("last_saved_at").alias("last_saved_at"),
         ),
     )
@@ -151,7 +154,7 @@ def gate_from_states(workbooks: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def _gate_columns(df: DataFrame) -> DataFrame:
-    final = F.filter("sheets", lambda x: x.state.isin(COMPLETED, NOT_RELEVANT))
+    final = F.filter("sheets", lambda x: x.is_final)
     n_final = F.size(final)
     ready = n_final == N_SHEETS
     return df.select(
@@ -176,7 +179,7 @@ def gate_with_sheets(workbooks: DataFrame, checklist: DataFrame) -> DataFrame:
     canonical names of the sheets that are not final, in workbook order."""
     g = _gate_columns(workbook_sheets(workbooks, checklist))
     pending = F.transform(
-        F.filter("sheets", lambda x: ~x.state.isin(COMPLETED, NOT_RELEVANT)), lambda x: x.sheet
+        F.filter("sheets", lambda x: ~x.is_final), lambda x: x.sheet
     )
     return g.withColumn("pending", pending)
 
@@ -187,7 +190,7 @@ def pending_sheets(workbooks: DataFrame, checklist: DataFrame) -> DataFrame:
     ws = workbook_sheets(workbooks, checklist)
     return (
         ws.select("workbook_id", F.explode("sheets").alias("s"))
-        .where(~F.col("s.state").isin(COMPLETED, NOT_RELEVANT))
+        .where(~F.col("s.is_final"))
         .select(
             "workbook_id",
             F.col("s.sheet").alias("sheet"),

@@ -8,22 +8,34 @@ row count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdbook.functions.text import fold_text, trim_ws
 
 
+def _text_or_null(c: str) -> Column:
+    t = trim_ws(F.col(c).cast("string"))
+    return F.when((t == "") | (t == "-"), F.lit(None).cast("string")).otherwise(t).alias(c)
+
+
 def clean_breed_codes(breeds: DataFrame) -> DataFrame:
     """The breed lookup as four text columns; each value trimmed, and empty
     or ``-`` placeholders turned into NULL.  Case, accents and inner
     punctuation are kept."""
-
-    def clean(c: str):
-        t = trim_ws(F.col(c).cast("string"))
-        return F.when((t == "") | (t == "-"), F.lit(None).cast("string")).otherwise(t).alias(c)
-
-    return breeds.select(*[clean(c) for c in ("breed", "code3", "code2", "annex")])
+    return breeds.select(*[_text_or_null(c) for c in ("breed", "code3", "code2", "annex")])
+
+
+def read_breeds(files: DataFrame) -> DataFrame:
+    """The breed lookup from the CSV files in which it is distributed
+    (``path``, ``content``), cleaned as in :func:`clean_breed_codes`.  Columns
+    count by position; a byte-order mark and the header line are dropped."""
+    text = F.regexp_replace(F.decode("content", "UTF-8"), "^\ufeff", "")
+    lines = files.select("path", F.posexplode(F.split(text, "\r?\n")).alias("line_no", "line")).where("line_no > 0 and line != ''")
+    schema = "breed string, code3 string, code2 string, annex string"
+    fields = F.from_csv("line", schema, {"quote": '"', "escape": '"'})
+    parsed = lines.select("path", fields.alias("f")).select("path", "f.*")
+    return parsed.select("path", *[_text_or_null(c) for c in ("breed", "code3", "code2", "annex")])
 
 
 def breed_keys(breeds: DataFrame) -> DataFrame:

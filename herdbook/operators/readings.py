@@ -30,8 +30,14 @@ def daily_ch4_per_animal(readings: DataFrame, workbooks: DataFrame, checklist: D
         workbooks,
         checklist,
     )
+    return daily_fluxes(adm)
+
+
+def daily_fluxes(readings: DataFrame) -> DataFrame:
+    """Visits per workbook, animal and UTC day: their number and mean methane
+    and carbon dioxide flux."""
     return (
-        distinct_rows(adm)
+        distinct_rows(readings.select("workbook_id", "animal_id", "start_time", "ch4_g_d", "co2_g_d", "sequence"))
         .groupBy("workbook_id", "animal_id", utc_date("start_time").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("n_visits"),
@@ -108,11 +114,12 @@ def unknown_units(readings: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_animals(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL animals per workbook (HyperLogLog++, 1%
-    relative standard deviation); 0 exactly when a workbook has none."""
+def approx_distinct_animals(readings: DataFrame, size: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL animals per workbook, from a sketch of
+    ``2**size`` cells (standard error below 1%) that counts small numbers
+    exactly; 0 when a workbook has none."""
     return readings.groupBy("workbook_id").agg(
-        F.approx_count_distinct("animal_id", rsd).cast("double").alias("n_animals_est")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("animal_id", size)), F.lit(0)).cast("double").alias("n_animals_est")
     )
 
 

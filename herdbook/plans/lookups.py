@@ -33,6 +33,11 @@ SELECT {_clean_sql('breed')}, {_clean_sql('code3')}, {_clean_sql('code2')}, {_cl
 """
 
 
+def read_breeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The breed lookup read from its distributed CSV files."""
+    return lookups.read_breeds(_t(spark, base_dir, "lookup_files"))
+
+
 def resolve_breeds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each animal's raw breed resolved to one breed, or ambiguous or unknown."""
     return lookups.resolve_breeds(_t(spark, base_dir, "animals"), _t(spark, base_dir, "breed_codes"))

@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdbook.functions.text import export_stem_str
 from herdbook.operators import admission, clean, quality
 from herdbook.operators import catalog as cat
 from herdbook.operators.submissions import parse_workbook_names
@@ -108,10 +107,6 @@ class Publication:
     name: str
     rows: DataFrame
 
-    @property
-    def stem(self) -> str:
-        return export_stem_str(self.share, self.schema, self.name)
-
 
 def publish_tables(
     spark: SparkSession, tables: Sequence[Publication], out: str,
@@ -122,11 +117,12 @@ def publish_tables(
     ``out/<stem>/html`` (pages titled with the table's size).  An empty
     catalog or a stem collision fails before anything is written; the run
     replaces all earlier output.  Returns ``(stem, n_rows, n_cols)``."""
-    cat.check_stems([cat.SharedTable(t.share, t.schema, t.name, ()) for t in tables])
+    named = cat.shared_tables(spark, [(t.share, t.schema, t.name, ()) for t in tables])
+    cat.check_stems(named)
     run_id = begin_output(spark, out, "publish")
     summary = []
-    for t in tables:
-        base = f"{out}/{t.stem}"
+    for t, stem in zip(tables, [n.stem for n in named]):
+        base = f"{out}/{stem}"
         cleaned = clean.clean_table(t.rows)
         snapshot_path = f"{base}/parquet"
         cleaned.write.mode("overwrite").parquet(snapshot_path)
@@ -134,20 +130,20 @@ def publish_tables(
         n_rows = snapshot.count()
         n_cols = len(snapshot.columns)
         if "xlsx" in formats:
-            spec = FileSpec("xlsx", t.stem, tuple(snapshot.columns), XLSX_DATA_ROWS, overflow="split")
+            spec = FileSpec("xlsx", stem, tuple(snapshot.columns), XLSX_DATA_ROWS, overflow="split")
             export_files(snapshot, f"{base}/xlsx", run_id, spec)
         if "html" in formats:
-            title = _title(t.stem, n_rows, n_cols)
-            spec = FileSpec("html", t.stem, tuple(snapshot.columns), page_rows, title=lambda s, p, n, _t=title: _t)
+            title = _title(stem, n_rows, n_cols)
+            spec = FileSpec("html", stem, tuple(snapshot.columns), page_rows, title=lambda s, p, n, _t=title: _t)
             export_files(snapshot, f"{base}/html", run_id, spec)
-        summary.append((t.stem, n_rows, n_cols))
+        summary.append((stem, n_rows, n_cols))
     return spark.createDataFrame(summary, "stem string, n_rows bigint, n_cols int")
 
 
 def publish_all_tables(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Publish the four sheet tables under share ``study``, schema ``sheets``."""
     tables = [
-        Publication(t.share, t.schema, t.name, scan_table(spark, t.paths)) for t in sheet_catalog(base_dir)
+        Publication(t.share, t.schema, t.name, scan_table(spark, t.paths)) for t in sheet_catalog(spark, base_dir)
     ]
     return publish_tables(spark, tables, out or job_dir(spark, "published/all"))
 
@@ -165,9 +161,9 @@ ADMITTED_TABLES = ["animals", "gas_readings", "diet_nutrients"]
 def publish_admitted_tables(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Publish only the admitted rows of the sheet tables, under share
     ``study``, schema ``admitted``."""
-    wb, ck = _t(spark, base_dir, "workbooks"), _t(spark, base_dir, "checklist_entries")
+    admitted = admission.stored_admission(_t(spark, base_dir, "workbooks"), _t(spark, base_dir, "checklist_entries"))
     tables = [
-        Publication("study", "admitted", name, admission.admit_rows(_t(spark, base_dir, name), wb, ck))
+        Publication("study", "admitted", name, admission.admitted_rows(_t(spark, base_dir, name), admitted))
         for name in ADMITTED_TABLES
     ]
     return publish_tables(spark, tables, out or job_dir(spark, "published/admitted"))
@@ -237,13 +233,11 @@ def intake_run(spark: SparkSession, base_dir: str, out: str | None = None) -> Da
     diet = _t(spark, base_dir, "diet_nutrients")
     sheets = {"animals": animals, "gas_readings": readings_df, "diet_nutrients": diet}
     begin_output(spark, out, "intake_run")
-    status = admission.workbook_admission(wb, ck)
-    admitted_ids = status.where("admitted").select("workbook_id")
+    status = admission.stored_admission(wb, ck)
     counts = []
     for name, df in sheets.items():
-        admitted = df.join(admitted_ids, "workbook_id", "left_semi")
-        clean.drop_lineage(admitted).write.mode("overwrite").parquet(f"{out}/admitted/{name}")
-        admission.held_rows(df, wb, ck).write.mode("overwrite").parquet(f"{out}/held/{name}")
+        clean.drop_lineage(admission.admitted_rows(df, status)).write.mode("overwrite").parquet(f"{out}/admitted/{name}")
+        admission.rows_held(df, status).write.mode("overwrite").parquet(f"{out}/held/{name}")
         col = {"animals": "admitted_animals", "gas_readings": "admitted_readings", "diet_nutrients": "admitted_nutrients"}[name]
         counts.append(spark.read.parquet(f"{out}/admitted/{name}").groupBy("workbook_id").agg(F.count(F.lit(1)).alias(col)))
     report = quality.quality_report(wb, quality.quality_findings(wb, agreement, ck, animals, readings_df, breeds))

@@ -23,10 +23,11 @@ DEFAULT_SCHEMA = "sheets"
 
 
 def sheet_catalog(
-    base_dir: str, tables: Sequence[str] = SHEET_TABLES, share: str = DEFAULT_SHARE, schema: str = DEFAULT_SCHEMA
+    spark: SparkSession, base_dir: str, tables: Sequence[str] = SHEET_TABLES,
+    share: str = DEFAULT_SHARE, schema: str = DEFAULT_SCHEMA,
 ) -> list[cat.SharedTable]:
     """The sheet tables of a folder as catalog entries."""
-    return [cat.SharedTable(share, schema, t, (table_path(base_dir, t),)) for t in tables]
+    return cat.shared_tables(spark, [(share, schema, t, (table_path(base_dir, t),)) for t in tables])
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -170,7 +171,7 @@ def load_shared_table(spark: SparkSession, base_dir: str, stem: str | None = "st
     columns dropped and zoned timestamps as UTC wall-clock time.  No stem
     gives the first listed table; an unknown stem is an error naming the
     available stems."""
-    t = cat.choose_table(sheet_catalog(base_dir), stem)
+    t = cat.choose_table(sheet_catalog(spark, base_dir), stem)
     return clean.clean_table(scan_files(spark, t.paths))
 
 

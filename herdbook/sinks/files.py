@@ -15,9 +15,10 @@ folder, HDFS or an object store.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyarrow import fs as pafs
@@ -65,7 +66,8 @@ class FileSpec:
     ``kind`` is ``xlsx`` or ``html``.  ``max_rows`` bounds the data rows of a
     file; ``overflow`` says whether a shard beyond it is an ``error`` or is
     ``split`` into numbered parts.  ``title`` gives an HTML page title from
-    (shard, page number, rows on the page).
+    (shard, page number, rows on the page).  Unless ``sharded``, files are named
+    for the partition that wrote them.
     """
 
     kind: str
@@ -74,24 +76,28 @@ class FileSpec:
     max_rows: int
     overflow: str = "split"
     title: Callable[[object, int, int], str] | None = None
+    sharded: bool = False
 
 
 def _safe(shard) -> str:
-    return "unassigned" if shard is None else re.sub(r"[^\w.-]", "_", str(shard))
+    """A file name part of its own for every shard: where characters had to be
+    replaced, a digest of the shard tells it from others."""
+    if shard is None:
+        return "unassigned"
+    name = re.sub(r"[^\w.-]", "_", str(shard))
+    changed = name != str(shard) or name == "unassigned"
+    return f"{name}-{hashlib.sha256(str(shard).encode()).hexdigest()[:12]}" if changed else name
 
 
 def _name(spec: FileSpec, shard, part: int, pid: int) -> str:
     ext = spec.kind
-    if shard is _NO_SHARD:
+    if not spec.sharded:
         return f"{spec.stem}-part{pid:05d}-{part:04d}.{ext}"
     if spec.kind == "html":
         return f"{spec.stem}-{_safe(shard)}-p{part:05d}.{ext}"
     return f"{spec.stem}-{_safe(shard)}.{ext}" if part == 1 else f"{spec.stem}-{_safe(shard)}-{part:04d}.{ext}"
 
 
-_NO_SHARD = object()
-
-
 def _html_page(title: str, columns: Sequence[str], rows: Sequence[str]) -> bytes:
     head = "".join(f"<th>{html_escape_str(str(c))}</th>" for c in columns)
     t = html_escape_str(title)
@@ -152,24 +158,24 @@ class _TaskWriter:
             self._writer.close()
             self._stream.close()
         else:
-            title = self.spec.title(None if self.shard is _NO_SHARD else self.shard, self.part, n)
+            title = self.spec.title(self.shard, self.part, n)
             with self.fs.open_output_stream(self._tmp) as s:
                 s.write(_html_page(title, self.spec.columns, self._rows))
             self._rows = []
         final = f"{self.root}/{self.name}"
         self.fs.move(self._tmp, final)
-        self.done.append((None if self.shard is _NO_SHARD else self.shard, self.part, final, n))
+        self.done.append((self.shard, self.part, final, n))
 
 
 def _task(spec: FileSpec, out: str, run_id: str, shard_idx: int | None, value_idx: list[int]):
     def run(batches):
         w = _TaskWriter(spec, out, run_id)
-        current = _NO_SHARD
+        current = None
         is_open = False
         for batch in batches:
             cols = [batch.column(i).to_pylist() for i in range(batch.num_columns)]
             for r in range(batch.num_rows):
-                shard = cols[shard_idx][r] if shard_idx is not None else _NO_SHARD
+                shard = cols[shard_idx][r] if shard_idx is not None else None
                 if is_open and shard == current and w.rows >= spec.max_rows:
                     if spec.overflow == "error":
                         raise ValueError(
@@ -232,6 +238,7 @@ def export_files(
     partition writes its own.  An empty input writes one header-only file.
     """
     spark = df.sparkSession
+    spec = replace(spec, sharded=shard_by is not None)
     columns = list(spec.columns)
     if spec.kind == "html":
         body = df.select(*([F.col(shard_by).alias("_shard")] if shard_by else []), *[F.col(f"`{c}`") for c in order_by if c != shard_by], html_rows(df, columns).alias("_tr"))

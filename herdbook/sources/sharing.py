@@ -59,9 +59,23 @@ def _response_lines(body):
     return F.filter(lines, lambda l: l != "")
 
 
+def _is_text(line, path: str):
+    """Whether the value at ``path`` of a JSON line is a string."""
+    value = F.try_variant_get(F.try_parse_json(line), path, "variant")
+    return F.schema_of_variant(value) == "STRING"
+
+
+def _is_object(line):
+    """Whether a line is one JSON object and nothing else: as the content of an
+    array it must parse and be the only element."""
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return alone & F.json_object_keys(line).isNotNull()
+
+
 def _file_of(line):
     return F.struct(
-        F.get_json_object(line, "$.file.url").alias("url"),
+        F.when(_is_text(line, "$.file.url"), F.get_json_object(line, "$.file.url")).alias("url"),
         F.get_json_object(line, "$.file.size").try_cast("bigint").alias("size"),
     )
 
@@ -72,7 +86,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     kept file objects ``struct(url, size)`` in order."""
     lines = _response_lines(F.col("body"))
     rest = F.slice(lines, 3, F.greatest(F.size(lines) - 2, F.lit(0)))
-    bad_json = F.exists(rest, lambda l: F.json_object_keys(l).isNull())
+    bad_json = F.exists(rest, lambda l: ~_is_object(l))
     reason = (
         F.when(F.size(lines) < 2, F.lit("short"))
         .when(bad_json, F.lit("invalid_json"))

@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "dua_studies", "workbooks", "checklist_entries", "animals", "gas_readings",
     "diet_nutrients", "greenfeed_units", "breed_codes", "share_listings", "query_responses",
+    "intake_per_day", "milk", "body_weight",
 ]
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from herdbook.functions import export_stem, fold_text, html_escape, normalize_name, parse_workbook_name, utc_wall_clock
-from herdbook.functions.text import export_stem_str, fold_text_str, normalize_name_str
+from herdbook.functions.text import fold_text_str, normalize_name_str
 from herdbook.operators.clean import LEGACY_LINEAGE_KEYS, drop_lineage, timestamps_to_utc
 
 
@@ -29,7 +29,7 @@ def test_fold_text_matches_python_rule(spark):
 def test_export_stem(spark):
     df = spark.createDataFrame([("Été 2", "x", "y-z")], "a string, b string, c string")
     r = df.select(export_stem("a", "b", "c").alias("u"), export_stem("a", "b", "c", ascii_only=True).alias("a")).first()
-    assert r.u == "Été_2__x__y-z" == export_stem_str("Été 2", "x", "y-z")
+    assert r.u == "Été_2__x__y-z"
     assert r.a == "_t__2__x__y-z"
     again = spark.createDataFrame([(r.u,)], "v string").select(
         F.regexp_replace("v", r"[^\p{L}\p{N}._-]", "_").alias("v")).first().v

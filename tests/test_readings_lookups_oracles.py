@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from herdbook.plans import lookups, readings
+from herdbook.plans import lookups, readings, yields
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
@@ -23,6 +23,9 @@ CASES = [
     (lookups.unknown_fiber_codes, lookups.UNKNOWN_FIBER_CODES_SQL),
     (lookups.admitted_animals_with_breeds, lookups.ADMITTED_ANIMALS_WITH_BREEDS_SQL),
     (lookups.admitted_diet_fibers, lookups.ADMITTED_DIET_FIBERS_SQL),
+    (yields.methane_yield_per_animal, yields.METHANE_YIELD_PER_ANIMAL_SQL),
+    (yields.methane_by_breed, yields.METHANE_BY_BREED_SQL),
+    (yields.animal_day_panel, yields.ANIMAL_DAY_PANEL_SQL),
 ]
 
 
