@@ -28,6 +28,7 @@ RECOMMENDED_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.mergeSchema": "false",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
@@ -49,14 +50,23 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return spark.sparkContext.getConf().get(key, None)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the cluster's default file system, if it names none, so
+    that Spark and the workers' own writers mean the same place."""
+    if ":/" in path:
+        return path
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
+    return path if default.startswith("file:") else default.rstrip("/") + "/" + path.lstrip("/")
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for files this library writes (see module doc)."""
     v = _conf(spark, WORK_DIR_CONF)
     if v:
-        return v.rstrip("/")
+        return qualified(spark, v.rstrip("/"))
     cp = _conf(spark, "spark.checkpoint.dir")
     if cp:
-        return cp.rstrip("/") + "/herdbook"
+        return qualified(spark, cp.rstrip("/") + "/herdbook")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(

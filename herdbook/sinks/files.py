@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from herdbook.functions.text import html_escape, html_escape_str
-from herdbook.session import new_run_id
+from herdbook.session import new_run_id, qualified
 from herdbook.sinks import xlsx
 
 
 def filesystem(path: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(path)
+    """The file system of a path and the path on it; Spark's names for an
+    object store are understood too."""
+    return pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 
 def begin_output(spark: SparkSession, out: str, job: str) -> str:
@@ -238,6 +240,7 @@ def export_files(
     partition writes its own.  An empty input writes one header-only file.
     """
     spark = df.sparkSession
+    out = qualified(spark, out)
     spec = replace(spec, sharded=shard_by is not None)
     columns = list(spec.columns)
     if spec.kind == "html":

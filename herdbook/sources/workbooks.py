@@ -6,6 +6,10 @@ parses its own workbooks on an executor; nothing passes through the driver.
 
 from __future__ import annotations
 
+import zipfile
+import zlib
+from xml.etree import ElementTree
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +27,21 @@ SHEET_ROWS = StructType(
 )
 
 
+def _rows_or_fault(data: bytes):
+    """The rows of a workbook; if it can't be read, one row without a sheet
+    that holds the reason."""
+    try:
+        yield from xlsx.read_sheets(data)
+    except (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, KeyError, EOFError) as fault:
+        yield None, None, [f"{type(fault).__name__}: {fault}"]
+
+
 def _parse(batches):
     for batch in batches:
         paths, contents = batch.column("path").to_pylist(), batch.column("content").to_pylist()
         out_p, out_s, out_r, out_c = [], [], [], []
         for path, data in zip(paths, contents):
-            for sheet, row_no, cells in xlsx.read_sheets(data):
+            for sheet, row_no, cells in _rows_or_fault(data):
                 out_p.append(path)
                 out_s.append(sheet)
                 out_r.append(row_no)
@@ -48,13 +61,23 @@ def _batch(p, s, r, c):
     )
 
 
+def _all_rows(spark: SparkSession, path: str) -> DataFrame:
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content")
+    return files.mapInArrow(_parse, SHEET_ROWS)
+
+
+def unreadable_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """``workbookPath`` and ``reason`` of the workbooks at ``path`` that are
+    damaged and missing, in whole or in part, from :func:`read_workbooks`."""
+    return _all_rows(spark, path).where("sheet is null").select("workbookPath", F.col("cells")[0].alias("reason"))
+
+
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """Every row of every sheet of the xlsx workbooks at ``path`` (a folder or
     glob) as ``(workbookPath, workbookFile, sheet, row_no, cells)``; cells are
-    text, NULL where a cell is empty, and row 1 is the header row."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content")
-    rows = files.mapInArrow(_parse, SHEET_ROWS)
-    return rows.select(
+    text, NULL where a cell is empty, and row 1 is the header row.  Damaged
+    workbooks are listed by :func:`unreadable_workbooks`."""
+    return _all_rows(spark, path).where("sheet is not null").select(
         "workbookPath",
         F.regexp_extract("workbookPath", r"([^/]+)$", 1).alias("workbookFile"),
         "sheet",

@@ -15,9 +15,10 @@ per-key state in Spark's state store.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdbook.functions.times import utc_date
@@ -68,8 +69,9 @@ def batches_to_folder(stream: DataFrame, out: str, checkpoint: str, output_mode:
     _run(stream.writeStream.outputMode(output_mode).foreachBatch(write), checkpoint)
 
 
-def _dirs(spark: SparkSession, job: str, out: str | None) -> tuple[str, str]:
-    base = out or job_dir(spark, job)
+def _dirs(spark: SparkSession, base_dir: str, job: str, out: str | None) -> tuple[str, str]:
+    """Data and checkpoint folders; by default each input has its own."""
+    base = out or f"{job_dir(spark, job)}/{hashlib.sha256(base_dir.encode()).hexdigest()[:12]}"
     return f"{base}/data", f"{base}/checkpoint"
 
 
@@ -79,7 +81,7 @@ def _dirs(spark: SparkSession, job: str, out: str | None) -> tuple[str, str]:
 def stream_publish_gas_readings(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Clean ingested readings as they arrive (lineage dropped, UTC
     wall-clock times) and append them to the published Parquet folder."""
-    data, ckpt = _dirs(spark, "streams/published_gas_readings", out)
+    data, ckpt = _dirs(spark, base_dir, "streams/published_gas_readings", out)
     s = ingest_stream(spark, base_dir, "gas_readings")
     append_stream(clean.clean_table(s), data, ckpt)
     return spark.read.parquet(data)
@@ -88,7 +90,7 @@ def stream_publish_gas_readings(spark: SparkSession, base_dir: str, out: str | N
 def stream_admit_gas_readings(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Admit ingested readings against the current checklist gate and append
     them to the admitted table."""
-    data, ckpt = _dirs(spark, "streams/admitted_gas_readings", out)
+    data, ckpt = _dirs(spark, base_dir, "streams/admitted_gas_readings", out)
     ids = admission.admitted_workbooks(read_table(spark, base_dir, "workbooks"), read_table(spark, base_dir, "checklist_entries"))
     s = ingest_stream(spark, base_dir, "gas_readings")
     append_stream(s.join(ids, "workbook_id", "left_semi").select(*s.columns), data, ckpt)
@@ -98,7 +100,7 @@ def stream_admit_gas_readings(spark: SparkSession, base_dir: str, out: str | Non
 def stream_dedupe_gas_readings(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Keep each ingested reading once, however far apart its re-deliveries
     arrive: the state store remembers every ingest sequence seen."""
-    data, ckpt = _dirs(spark, "streams/distinct_gas_readings", out)
+    data, ckpt = _dirs(spark, base_dir, "streams/distinct_gas_readings", out)
     s = ingest_stream(spark, base_dir, "gas_readings")
     append_stream(s.dropDuplicates(["sequence"]), data, ckpt)
     return spark.read.parquet(data)
@@ -112,7 +114,7 @@ STREAM_DEDUPE_GAS_READINGS_SQL = "SELECT DISTINCT * FROM gas_readings"
 
 def stream_workbook_row_counts(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Running row counts and latest ingest time per workbook."""
-    data, ckpt = _dirs(spark, "streams/workbook_row_counts", out)
+    data, ckpt = _dirs(spark, base_dir, "streams/workbook_row_counts", out)
     s = ingest_stream(spark, base_dir, "gas_readings").select("workbook_id", "ingested_at")
 
     def partial(batch: DataFrame) -> DataFrame:
@@ -136,7 +138,7 @@ SELECT workbook_id, count(*) AS n_rows, max(ingested_at) AS last_ingested_at FRO
 def stream_daily_unit_visits(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Distinct visits per unit and UTC day of the visit (event time), late
     readings counted in their own day."""
-    data, ckpt = _dirs(spark, "streams/daily_unit_visits", out)
+    data, ckpt = _dirs(spark, base_dir, "streams/daily_unit_visits", out)
     s = ingest_stream(spark, base_dir, "gas_readings").select("unit_id", "start_time", "sequence")
     distinct = s.dropDuplicates(["sequence"])
 
@@ -157,7 +159,7 @@ def stream_checklist_gate(spark: SparkSession, base_dir: str, out: str | None =
     """Readiness per registered workbook, kept up to date as checklist saves
     stream in.  Each micro-batch stores the sheet states it changed; the gate
     table is rewritten from the latest state of every sheet."""
-    base = out or job_dir(spark, "streams/checklist_gate")
+    base = out or f"{job_dir(spark, 'streams/checklist_gate')}/{hashlib.sha256(base_dir.encode()).hexdigest()[:12]}"
     states, ckpt, gate_path = f"{base}/sheet_states", f"{base}/checkpoint", f"{base}/gate"
     workbooks = read_table(spark, base_dir, "workbooks")
     s = ingest_stream(spark, base_dir, "checklist_entries")
@@ -197,6 +199,17 @@ def checklist_status_table(spark: SparkSession, target: str) -> DataFrame:
     return checklist.state_columns(read_target(spark, target)).select("workbook_id", "sheet", "last_saved_at", "is_final")
 
 
+def _within(column: str, first: dt.date, end: dt.date) -> Column:
+    """Whether a timestamp lies from the start of one UTC day to that of
+    another; a plain range, which reaches the scan."""
+    start, stop = (dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc) for d in (first, end))
+    return (F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(stop))
+
+
+def _next_month(day: dt.date) -> dt.date:
+    return (day.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+
+
 def _groups(values: list, size: int) -> list[list]:
     return [values[i : i + size] for i in range(0, len(values), size)]
 
@@ -209,11 +222,11 @@ def upsert_checklist_status(spark: SparkSession, base_dir: str, out: str | None
     batches in one call equals applying them one after another; each call
     takes ``days_per_merge`` of them."""
     target = (out or job_dir(spark, "merged/checklist_status")) + f"/run-{_stamp()}"
-    saves = read_table(spark, base_dir, "checklist_entries").withColumn("_day", utc_date("updated_at"))
-    days = [r._day for r in saves.select("_day").distinct().orderBy(F.col("_day").desc()).collect()]
+    saves = read_table(spark, base_dir, "checklist_entries")
+    days = [r.day for r in saves.select(utc_date("updated_at").alias("day")).distinct().orderBy(F.col("day").desc()).collect()]
     groups = _groups(days, days_per_merge)
     for g in groups[:1] + groups:
-        merge_checklist_batch(spark, target, saves.where(F.col("_day").isin(g)).drop("_day"))
+        merge_checklist_batch(spark, target, saves.where(_within("updated_at", g[-1], g[0] + dt.timedelta(days=1))))
     return checklist_status_table(spark, target)
 
 
@@ -230,9 +243,11 @@ READING_COLUMNS = [
 
 def merge_readings_batch(spark: SparkSession, target: str, batch: DataFrame) -> None:
     """Merge cleaned readings into the published table keyed by ingest
-    sequence: new sequences are inserted, known ones replaced."""
+    sequence: new sequences are inserted, known ones replaced.  Deliveries of
+    a reading share their ingest time, so only the batch's months are rewritten."""
     cleaned = clean.timestamps_to_utc(batch.select(*READING_COLUMNS))
-    merge_into(spark, target, cleaned, ["sequence"], replace_by_key(["sequence"], READING_COLUMNS))
+    month = (F.year("ingested_at") * 12 + F.month("ingested_at") - 1).cast("int")
+    merge_into(spark, target, cleaned, ["sequence"], replace_by_key(["sequence"], READING_COLUMNS), bucket=month)
 
 
 def upsert_admitted_readings(spark: SparkSession, base_dir: str, out: str | None = None,
@@ -244,11 +259,12 @@ def upsert_admitted_readings(spark: SparkSession, base_dir: str, out: str | None
     admitted = admission.admit_rows(
         read_table(spark, base_dir, "gas_readings"), read_table(spark, base_dir, "workbooks"),
         read_table(spark, base_dir, "checklist_entries"),
-    ).withColumn("_month", F.trunc(utc_date("ingested_at"), "month"))
-    months = [r._month for r in admitted.select("_month").distinct().orderBy(F.col("_month").desc()).collect()]
+    )
+    month = F.trunc(utc_date("ingested_at"), "month").alias("month")
+    months = [r.month for r in admitted.select(month).distinct().orderBy(F.col("month").desc()).collect()]
     groups = _groups(months, months_per_merge)
     for g in groups[:1] + groups:
-        merge_readings_batch(spark, target, admitted.where(F.col("_month").isin(g)).drop("_month"))
+        merge_readings_batch(spark, target, admitted.where(_within("ingested_at", g[-1], _next_month(g[0]))))
     if not months:
         return spark.createDataFrame([], clean.timestamps_to_utc(admitted.select(*READING_COLUMNS)).schema)
     return read_target(spark, target).select(*READING_COLUMNS)

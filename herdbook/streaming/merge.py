@@ -1,6 +1,7 @@
 """Merging batches into a keyed Parquet table.
 
-The target is partitioned into hash buckets of its key.  A merge reads only
+The target is partitioned into buckets: hashes of its key, or a property that
+all versions of a key share, such as the month of a reading.  A merge reads only
 the buckets the batch touches, combines old and new rows per key, stages the
 result and writes it back with dynamic partition overwrite, so only those
 buckets are replaced and the work grows with the batch, not the table.  The
@@ -11,18 +12,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyarrow import fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdbook.session import new_run_id
+from herdbook.session import new_run_id, qualified
+from herdbook.sinks.files import filesystem
 
 BUCKET = "_bucket"
 
 
-def _exists(path: str) -> bool:
-    f, root = pafs.FileSystem.from_uri(path)
-    return f.get_file_info(root).type != pafs.FileType.NotFound
+def _stored(spark: SparkSession, target: str) -> DataFrame | None:
+    """The table at ``target``, or None before the first merge."""
+    try:
+        return spark.read.parquet(target)
+    except AnalysisException as fault:
+        if fault.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
@@ -37,17 +44,23 @@ def merge_into(
     keys: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
     buckets: int = 64,
+    bucket: Column | None = None,
 ) -> None:
     """Merge ``batch`` into the table at ``target``.
 
     ``combine`` receives the union of the touched old rows (column
     ``_is_new`` false) and the batch rows (true) with their bucket, and must
-    return one row per key with the target's columns and ``_bucket``.
+    return one row per key with the target's columns and ``_bucket``.  Without
+    ``bucket``, a column that is equal in all versions of a key, rows are spread
+    by the hash of their key.
     """
-    b = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets))).withColumn("_is_new", F.lit(True))
-    if _exists(target):
-        touched = b.select(BUCKET).distinct()
-        old = spark.read.parquet(target).join(touched, BUCKET, "left_semi").withColumn("_is_new", F.lit(False))
+    target = qualified(spark, target)
+    own = F.pmod(F.xxhash64(*keys), F.lit(buckets)) if bucket is None else bucket
+    b = batch.withColumn(BUCKET, own).withColumn("_is_new", F.lit(True))
+    stored = _stored(spark, target)
+    if stored is not None:
+        touched = [row[0] for row in b.select(BUCKET).distinct().collect()]
+        old = stored.where(F.col(BUCKET).isin(touched)).withColumn("_is_new", F.lit(False))
         both = old.unionByName(b)
     else:
         both = b
@@ -61,7 +74,7 @@ def merge_into(
         .partitionBy(BUCKET)
         .parquet(target)
     )
-    f, root = pafs.FileSystem.from_uri(staging)
+    f, root = filesystem(staging)
     f.delete_dir(root)
 
 

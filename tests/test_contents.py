@@ -17,8 +17,10 @@ from herdbook.operators import checklist, lookups, readings
 from herdbook.plans import publish
 from herdbook.sinks import xlsx
 from herdbook.sinks.files import FileSpec, begin_output, export_files
+from herdbook.sources import workbooks
 from herdbook.sources.parquet import read_table
 from herdbook.sources.sharing import resolve_table_files
+from herdbook.streaming import jobs as streams
 from tests.conftest import data_root
 
 
@@ -93,3 +95,38 @@ def test_breed_files_equal_a_csv_reader(spark):
         expected += [(path, *(None if v.strip() in ("", "-") else v.strip() for v in row)) for row in table if row]
     found = [tuple(r) for r in lookups.read_breeds(files).collect()]
     assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_text_survives_a_workbook(spark):
+    notes = ["a\r\nb", "c\rd", "_x000D_", " e ", "\x01"]
+    stream = io.BytesIO()
+    xlsx.write_rows(stream, ["note"], [(n,) for n in notes])
+    assert [row[2][0] for row in xlsx.read_sheets(stream.getvalue())] == ["note", *notes]
+
+
+def test_workbooks_written_by_others_are_read(spark):
+    files = read_table(spark, os.path.join(data_root(), "sf0.01"), "workbook_files").select("path", "content").collect()
+    folder = tempfile.mkdtemp(prefix="workbooks-")
+    for i, (_, content) in enumerate(files):
+        with open(f"{folder}/{i}.xlsx", "wb") as file:
+            file.write(bytes(content))
+    damaged = workbooks.unreadable_workbooks(spark, folder).count()
+    rows = workbooks.read_workbooks(spark, folder).cache()
+    assert damaged >= 1
+    sheets = rows.groupBy("workbookPath").agg(F.count_distinct("sheet").alias("n"))
+    assert sheets.count() == len(files) - damaged and sheets.where("n < 15").count() == 0
+    measured = rows.where("lower(replace(sheet, ' ', '')) = 'bodyweight' and row_no = 2").select(F.explode("cells").alias("c"))
+    assert measured.where(r"c rlike '^\\d{4}-\\d\\d-\\d\\d'").count() > 0
+
+
+def test_a_merge_leaves_other_months_alone(spark):
+    readings_df = read_table(spark, os.path.join(data_root(), "sf0.001"), "gas_readings")
+    target = _fresh()
+    streams.merge_readings_batch(spark, target, readings_df)
+    before = set(glob.glob(f"{target}/_bucket=*/*.parquet"))
+    streams.merge_readings_batch(spark, target, readings_df.limit(1))
+    after = set(glob.glob(f"{target}/_bucket=*/*.parquet"))
+    assert len({os.path.dirname(p) for p in before}) > 1
+    assert len({os.path.dirname(p) for p in before - after}) == 1
+    merged = spark.read.parquet(target)
+    assert merged.count() == merged.select("sequence").distinct().count() == readings_df.select("sequence").distinct().count()
