@@ -6,11 +6,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from herdbook.operators import catalog as cat
 from herdbook.operators import clean
-from herdbook.session import job_dir
+from herdbook.session import job_dir, new_run_id
 from herdbook.sinks.tables import write_table
 from herdbook.sources import sharing
 from herdbook.sources.parquet import read_table, scan_table as scan_files, table_path
@@ -163,6 +164,35 @@ def load_table_by_name(spark: SparkSession, responses: DataFrame, share: str, sc
     return scan_files(spark, paths, table_schema)
 
 
+def load_delivered_table(spark: SparkSession, base_dir: str, share: str | None = None, schema: str | None = None,
+                         name: str | None = None) -> DataFrame:
+    """Load one shared table from its saved query response and the data files
+    delivered with it.  Any part of the name may be left open; of the tables
+    that fit, the first by name is taken, complete ones before those that lack
+    files.  A table without data files is empty; a file that was not delivered is
+    an error."""
+    wanted = {"share": share, "schema": schema, "name": name}
+    responses = _t(spark, base_dir, "query_responses")
+    for part, value in wanted.items():
+        responses = responses.where(F.col(part) == value) if value is not None else responses
+    contents = _t(spark, base_dir, "shared_files")
+    urls, _ = sharing.resolve_table_files(responses)
+    at_hand = contents.select(F.col("url").alias("known"))
+    lacking = urls.join(at_hand, F.col("url") == F.col("known"), "left").groupBy("share", "schema", "name")
+    lacking = lacking.agg(F.count_if(F.col("known").isNull()).alias("n_lacking"))
+    listed = sharing.table_file_sizes(responses).join(lacking, ["share", "schema", "name"], "left")
+    first = listed.orderBy(F.col("n_lacking").asc_nulls_last(), "share", "schema", "name").first()
+    if first is None:
+        raise ValueError(f"no usable query response for {wanted}")
+    files = sharing.file_urls(responses, first.share, first.schema, first.name).dropDuplicates(["url"])
+    folder = f"{job_dir(spark, 'downloads')}/{new_run_id()}"
+    stored = sharing.store_files(files, contents, folder).orderBy("file_no", "url").collect()
+    missing = [row.url for row in stored if row.path is None]
+    if missing:
+        raise ValueError(f"{len(missing)} data files of {first.share}.{first.schema}.{first.name} are missing, e.g. {missing[0]}")
+    return scan_files(spark, [row.path for row in stored], None if stored else StructType([]))
+
+
 # --- loading and cleaning -----------------------------------------------------
 
 

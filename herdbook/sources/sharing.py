@@ -10,9 +10,15 @@ responses there are.
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from herdbook.session import qualified
+from herdbook.sinks.files import filesystem
+
 _SHARES_PAGE = "struct<items: array<struct<name: string>>, nextPageToken: string>"
 _TABLES_PAGE = "struct<items: array<struct<share: string, schema: string, name: string>>, nextPageToken: string>"
 
@@ -136,3 +142,28 @@ def file_urls(responses: DataFrame, share: str, schema: str, name: str) -> DataF
         responses.where((F.col("share") == share) & (F.col("schema") == schema) & (F.col("name") == name))
     )
     return files
+
+
+def store_files(files: DataFrame, contents: DataFrame, folder: str) -> DataFrame:
+    """Write the content behind each url of ``files`` (``file_no``, ``url``) to
+    ``folder`` as a Parquet file of its own; gives ``file_no``, ``url`` and
+    ``path``, which is NULL where ``contents`` (``url``, ``content``) has
+    nothing for a url."""
+    folder = qualified(files.sparkSession, folder)
+
+    def write(batches):
+        for batch in batches:
+            paths = []
+            for url, content in zip(batch.column("url").to_pylist(), batch.column("content")):
+                name = hashlib.sha256(url.encode()).hexdigest()[:24]
+                path = f"{folder}/{name}.parquet" if content.is_valid else None
+                if path:
+                    store, target = filesystem(path)
+                    store.create_dir(target.rpartition("/")[0], recursive=True)
+                    with store.open_output_stream(target) as out:
+                        out.write(content.as_buffer())
+                paths.append(path)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(paths, pa.string())], ["file_no", "url", "path"])
+
+    found = files.select("file_no", "url").join(contents.select("url", "content"), "url", "left")
+    return found.select("file_no", "url", "content").mapInArrow(write, "file_no int, url string, path string")

@@ -10,11 +10,13 @@ import os
 import re
 import tempfile
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from herdbook.functions.sheets import EXPECTED_SHEETS
 from herdbook.operators import checklist, lookups, readings
-from herdbook.plans import publish
+from herdbook.plans import publish, sharing
 from herdbook.sinks import xlsx
 from herdbook.sinks.files import FileSpec, begin_output, export_files
 from herdbook.sources import workbooks
@@ -130,3 +132,17 @@ def test_a_merge_leaves_other_months_alone(spark):
     assert len({os.path.dirname(p) for p in before - after}) == 1
     merged = spark.read.parquet(target)
     assert merged.count() == merged.select("sequence").distinct().count() == readings_df.select("sequence").distinct().count()
+
+
+def test_a_delivered_table_has_the_rows_of_all_its_files(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    table = sharing.load_delivered_table(spark, base)
+    files, _ = resolve_table_files(read_table(spark, base, "query_responses"))
+    contents = {r.url: bytes(r.content) for r in read_table(spark, base, "shared_files").collect()}
+    tables = {}
+    for f in files.collect():
+        tables.setdefault((f.share, f.schema, f.name), set()).add(f.url)
+    first = min(name for name, urls in tables.items() if urls <= contents.keys())
+    assert table.count() == sum(pq.read_metadata(io.BytesIO(contents[url])).num_rows for url in tables[first])
+    with pytest.raises(ValueError, match="no usable query response"):
+        sharing.load_delivered_table(spark, base, name="no such table")
