@@ -74,7 +74,7 @@ class ItemMatcher:
     """Finds items (id and normalised text) in normalised texts."""
 
     def __init__(self, items: list[tuple[int, str]], rate: float = ERROR_RATE):
-        self.items = items
+        self.items, self.rate = items, rate
         self.budgets = [edit_budget(text, rate) for _, text in items]
         self.masks = [letter_masks(text) for _, text in items]
         places: dict[str, list[tuple[int, int]]] = {}
@@ -87,7 +87,7 @@ class ItemMatcher:
         self.automaton.make_automaton()
 
     def __reduce__(self):
-        return _matcher, (tuple(self.items),)
+        return _matcher, (tuple(self.items), self.rate)
 
     def matches(self, text: str) -> dict[int, int]:
         """The numbers of the items within their budgets, with their smallest
@@ -114,12 +114,12 @@ class ItemMatcher:
 _matchers: dict[tuple, ItemMatcher] = {}
 
 
-def _matcher(items: tuple[tuple[int, str], ...]) -> ItemMatcher:
+def _matcher(items: tuple[tuple[int, str], ...], rate: float) -> ItemMatcher:
     """One matcher per worker; the last block replaces the one before."""
-    if items not in _matchers:
+    if (items, rate) not in _matchers:
         _matchers.clear()
-        _matchers[items] = ItemMatcher(list(items))
-    return _matchers[items]
+        _matchers[items, rate] = ItemMatcher(list(items), rate)
+    return _matchers[items, rate]
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[ItemMatcher]:
