@@ -25,6 +25,7 @@ from herdbook.plans.sharing import load_shared_table, sheet_catalog
 from herdbook.session import job_dir
 from herdbook.sinks import xlsx
 from herdbook.sinks.files import FileSpec, begin_output, export_files
+from herdbook.sinks.tables import write_table
 from herdbook.sources.parquet import read_table, scan_table
 
 HTML_PAGE_ROWS = 50_000
@@ -108,35 +109,43 @@ class Publication:
     rows: DataFrame
 
 
+FORMATS = ("parquet", "xlsx", "html")
+
+
+def export_table(cleaned: DataFrame, stem: str, base: str, run_id: str, formats: Sequence[str], page_rows: int) -> tuple[int, int]:
+    """Write a cleaned table in every one of ``formats``: ``base/parquet``
+    (snapshot), ``base/xlsx`` (workbooks split at the row limit) and
+    ``base/html`` (pages titled with the table's size).  Returns its numbers of
+    rows and columns.  A table without columns has nothing to write."""
+    n_cols = len(cleaned.columns)
+    if n_cols and "parquet" in formats:
+        cleaned = write_table(cleaned, f"{base}/parquet")
+    n_rows = cleaned.count()
+    if n_cols and "xlsx" in formats:
+        spec = FileSpec("xlsx", stem, tuple(cleaned.columns), XLSX_DATA_ROWS, overflow="split")
+        export_files(cleaned, f"{base}/xlsx", run_id, spec)
+    if n_cols and "html" in formats:
+        title = _title(stem, n_rows, n_cols)
+        spec = FileSpec("html", stem, tuple(cleaned.columns), page_rows, title=lambda shard, page, n: title)
+        export_files(cleaned, f"{base}/html", run_id, spec)
+    return n_rows, n_cols
+
+
 def publish_tables(
     spark: SparkSession, tables: Sequence[Publication], out: str,
-    formats: Sequence[str] = ("parquet", "xlsx", "html"), page_rows: int = HTML_PAGE_ROWS,
+    formats: Sequence[str] = FORMATS, page_rows: int = HTML_PAGE_ROWS,
 ) -> DataFrame:
-    """Clean and export every table: ``out/<stem>/parquet`` (snapshot),
-    ``out/<stem>/xlsx`` (workbooks split at the row limit) and
-    ``out/<stem>/html`` (pages titled with the table's size).  An empty
-    catalog or a stem collision fails before anything is written; the run
-    replaces all earlier output.  Returns ``(stem, n_rows, n_cols)``."""
+    """Clean every table and export it to ``out/<stem>`` (see
+    :func:`export_table`).  An empty catalog or a stem collision fails before
+    anything is written; the run replaces all earlier output.  Returns
+    ``(stem, n_rows, n_cols)``."""
     named = cat.shared_tables(spark, [(t.share, t.schema, t.name, ()) for t in tables])
     cat.check_stems(named)
     run_id = begin_output(spark, out, "publish")
-    summary = []
-    for t, stem in zip(tables, [n.stem for n in named]):
-        base = f"{out}/{stem}"
-        cleaned = clean.clean_table(t.rows)
-        snapshot_path = f"{base}/parquet"
-        cleaned.write.mode("overwrite").parquet(snapshot_path)
-        snapshot = spark.read.parquet(snapshot_path) if cleaned.columns else cleaned
-        n_rows = snapshot.count()
-        n_cols = len(snapshot.columns)
-        if "xlsx" in formats:
-            spec = FileSpec("xlsx", stem, tuple(snapshot.columns), XLSX_DATA_ROWS, overflow="split")
-            export_files(snapshot, f"{base}/xlsx", run_id, spec)
-        if "html" in formats:
-            title = _title(stem, n_rows, n_cols)
-            spec = FileSpec("html", stem, tuple(snapshot.columns), page_rows, title=lambda s, p, n, _t=title: _t)
-            export_files(snapshot, f"{base}/html", run_id, spec)
-        summary.append((stem, n_rows, n_cols))
+    summary = [
+        (n.stem, *export_table(clean.clean_table(t.rows), n.stem, f"{out}/{n.stem}", run_id, formats, page_rows))
+        for t, n in zip(tables, named)
+    ]
     return spark.createDataFrame(summary, "stem string, n_rows bigint, n_cols int")
 
 

@@ -184,7 +184,7 @@ def load_delivered_table(spark: SparkSession, base_dir: str, share: str | None =
     first = listed.orderBy(F.col("n_lacking").asc_nulls_last(), "share", "schema", "name").first()
     if first is None:
         raise ValueError(f"no usable query response for {wanted}")
-    files = sharing.file_urls(responses, first.share, first.schema, first.name).dropDuplicates(["url"])
+    files = sharing.file_urls(responses, first.share, first.schema, first.name).groupBy("url").agg(F.min("file_no").alias("file_no"))
     folder = f"{job_dir(spark, 'downloads')}/{new_run_id()}"
     stored = sharing.store_files(files, contents, folder).orderBy("file_no", "url").collect()
     missing = [row.url for row in stored if row.path is None]

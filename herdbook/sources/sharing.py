@@ -13,11 +13,13 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdbook.session import qualified
 from herdbook.sinks.files import filesystem
+from herdbook.sinks.tables import write_table
 
 _SHARES_PAGE = "struct<items: array<struct<name: string>>, nextPageToken: string>"
 _TABLES_PAGE = "struct<items: array<struct<share: string, schema: string, name: string>>, nextPageToken: string>"
@@ -144,26 +146,36 @@ def file_urls(responses: DataFrame, share: str, schema: str, name: str) -> DataF
     return files
 
 
+def _is_table(content: pa.Buffer) -> bool:
+    """Whether a file is Parquet whose pages can all be read."""
+    try:
+        for _ in pq.ParquetFile(pa.BufferReader(content)).iter_batches():
+            pass
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def store_files(files: DataFrame, contents: DataFrame, folder: str) -> DataFrame:
-    """Write the content behind each url of ``files`` (``file_no``, ``url``) to
-    ``folder`` as a Parquet file of its own; gives ``file_no``, ``url`` and
-    ``path``, which is NULL where ``contents`` (``url``, ``content``) has
-    nothing for a url."""
+    """Write the content behind the ``url`` of each row of ``files`` to
+    ``folder`` as a Parquet file of its own, and add its ``path``: NULL where
+    ``contents`` (``url``, ``content``) has no readable table for the url."""
     folder = qualified(files.sparkSession, folder)
 
     def write(batches):
+        store, root = filesystem(folder)
+        store.create_dir(root, recursive=True)
         for batch in batches:
             paths = []
             for url, content in zip(batch.column("url").to_pylist(), batch.column("content")):
-                name = hashlib.sha256(url.encode()).hexdigest()[:24]
-                path = f"{folder}/{name}.parquet" if content.is_valid else None
-                if path:
-                    store, target = filesystem(path)
-                    store.create_dir(target.rpartition("/")[0], recursive=True)
-                    with store.open_output_stream(target) as out:
+                name = f"{hashlib.sha256(url.encode()).hexdigest()[:24]}.parquet"
+                readable = content.is_valid and _is_table(content.as_buffer())
+                if readable:
+                    with store.open_output_stream(f"{root}/{name}") as out:
                         out.write(content.as_buffer())
-                paths.append(path)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(paths, pa.string())], ["file_no", "url", "path"])
+                paths.append(f"{folder}/{name}" if readable else None)
+            yield pa.RecordBatch.from_arrays([batch.column("url"), pa.array(paths, pa.string())], ["url", "path"])
 
-    found = files.select("file_no", "url").join(contents.select("url", "content"), "url", "left")
-    return found.select("file_no", "url", "content").mapInArrow(write, "file_no int, url string, path string")
+    wanted = files.select("url").distinct().join(contents.select("url", "content"), "url", "left")
+    stored = write_table(wanted.mapInArrow(write, "url string, path string"), f"{folder}/stored")
+    return files.join(stored, "url", "left")

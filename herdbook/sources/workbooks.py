@@ -11,7 +11,7 @@ import zlib
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
@@ -32,7 +32,7 @@ def _rows_or_fault(data: bytes):
     that holds the reason."""
     try:
         yield from xlsx.read_sheets(data)
-    except (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, KeyError, EOFError) as fault:
+    except (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, TypeError, EOFError) as fault:
         yield None, None, [f"{type(fault).__name__}: {fault}"]
 
 
@@ -61,9 +61,20 @@ def _batch(p, s, r, c):
     )
 
 
+def sheet_rows(files: DataFrame) -> DataFrame:
+    """Every row of every sheet of the xlsx files in ``files`` (``path``,
+    ``content``) as ``(workbookPath, sheet, row_no, cells)``.  A damaged file
+    adds one row without a sheet whose only cell is the reason."""
+    return files.select("path", "content").mapInArrow(_parse, SHEET_ROWS)
+
+
+def file_name(path: str) -> Column:
+    """The last part of a path column."""
+    return F.regexp_extract(path, r"([^/]+)$", 1)
+
+
 def _all_rows(spark: SparkSession, path: str) -> DataFrame:
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content")
-    return files.mapInArrow(_parse, SHEET_ROWS)
+    return sheet_rows(spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path))
 
 
 def unreadable_workbooks(spark: SparkSession, path: str) -> DataFrame:
@@ -77,10 +88,5 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     glob) as ``(workbookPath, workbookFile, sheet, row_no, cells)``; cells are
     text, NULL where a cell is empty, and row 1 is the header row.  Damaged
     workbooks are listed by :func:`unreadable_workbooks`."""
-    return _all_rows(spark, path).where("sheet is not null").select(
-        "workbookPath",
-        F.regexp_extract("workbookPath", r"([^/]+)$", 1).alias("workbookFile"),
-        "sheet",
-        "row_no",
-        "cells",
-    )
+    rows = _all_rows(spark, path).where("sheet is not null")
+    return rows.select("workbookPath", file_name("workbookPath").alias("workbookFile"), "sheet", "row_no", "cells")
