@@ -1,9 +1,10 @@
 """Exporting a DataFrame as many files (xlsx workbooks, HTML pages) written by
 the executors.
 
-Rows are hash-partitioned by their shard key (a study workbook, say) and
-sorted within each partition, so every task streams its shards one after
-another and memory does not grow with the data.  A task writes each file
+Rows are hash-partitioned by file, or by their shard key (a study workbook, say)
+where its number of files is not known beforehand, and sorted within each
+partition, so every task streams its files one after another and memory does not
+grow with the data.  A task writes each file
 under a staging name unique to its attempt, then renames it into place:
 a retried or speculative attempt rewrites the same final file whole, and a
 failed attempt leaves only staging files, which the job removes at the end.
@@ -22,13 +23,18 @@ from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from herdbook.functions.text import html_escape, html_escape_str
-from herdbook.session import new_run_id, qualified
+from herdbook.session import job_dir, new_run_id, qualified
 from herdbook.sinks import xlsx
+from herdbook.sinks.tables import write_table
+
+
+# Bytes of a file gathered before they go to its file system.
+BUFFER_BYTES = 1 << 20
 
 
 def filesystem(path: str) -> tuple[pafs.FileSystem, str]:
@@ -68,8 +74,9 @@ class FileSpec:
     ``kind`` is ``xlsx`` or ``html``.  ``max_rows`` bounds the data rows of a
     file; ``overflow`` says whether a shard beyond it is an ``error`` or is
     ``split`` into numbered parts.  ``title`` gives an HTML page title from
-    (shard, page number, rows on the page).  Unless ``sharded``, files are named
-    for the partition that wrote them.
+    (shard, page number, rows on the page); the number of rows is only known, and
+    not None, for sharded pages.  Unless ``sharded``, files are named for the
+    partition that wrote them.
     """
 
     kind: str
@@ -77,7 +84,7 @@ class FileSpec:
     columns: tuple[str, ...]
     max_rows: int
     overflow: str = "split"
-    title: Callable[[object, int, int], str] | None = None
+    title: Callable[[object, int, int | None], str] | None = None
     sharded: bool = False
 
 
@@ -100,7 +107,7 @@ def _name(spec: FileSpec, shard, part: int, pid: int) -> str:
     return f"{spec.stem}-{_safe(shard)}.{ext}" if part == 1 else f"{spec.stem}-{_safe(shard)}-{part:04d}.{ext}"
 
 
-def _html_page(title: str, columns: Sequence[str], rows: Sequence[str]) -> bytes:
+def _html_head(title: str, columns: Sequence[str]) -> bytes:
     head = "".join(f"<th>{html_escape_str(str(c))}</th>" for c in columns)
     t = html_escape_str(title)
     return (
@@ -110,11 +117,28 @@ def _html_page(title: str, columns: Sequence[str], rows: Sequence[str]) -> bytes
         "th{position:sticky;top:0;background:#f0f0f0}"
         "td,th{border:1px solid #ccc;padding:2px 6px;white-space:nowrap}"
         f"</style></head><body><h1>{t}</h1><table><thead><tr>{head}</tr></thead><tbody>\n"
-        + "\n".join(rows)
-        + "\n</tbody></table></body></html>\n"
     ).encode("utf-8")
 
 
+_HTML_TAIL = b"</tbody></table></body></html>\n"
+
+
+class HtmlWriter:
+    """Writes one page of rendered rows to a binary stream, row by row."""
+
+    def __init__(self, stream, title: str, columns: Sequence[str]):
+        self._stream = stream
+        self.rows = 0
+        stream.write(_html_head(title, columns))
+
+    def write_row(self, row: str) -> None:
+        self._stream.write(f"{row}\n".encode("utf-8"))
+        self.rows += 1
+
+    def close(self) -> None:
+        self._stream.write(_HTML_TAIL)
+
+
 class _TaskWriter:
     """Writes the files of one task; returns one manifest entry per file."""
 
@@ -129,47 +153,36 @@ class _TaskWriter:
         self.staging = f"{self.root}/_staging-{run_id}"
         self.fs.create_dir(self.staging, recursive=True)
         self.done: list[tuple[object, int, str, int]] = []
-        self._stream = None
-        self._writer = None
-        self._rows: list = []
-        self._tmp = None
 
-    def open(self, shard, part: int) -> None:
+    def open(self, shard, part: int, size: int | None) -> None:
+        """Start the file of a part, which has ``size`` rows if that is known."""
         self.shard, self.part = shard, part
         self.name = _name(self.spec, shard, part, self.pid)
         self._tmp = f"{self.staging}/{self.name}.{self.pid}.{self.attempt}"
+        self._stream = self.fs.open_output_stream(self._tmp, buffer_size=BUFFER_BYTES)
         if self.spec.kind == "xlsx":
-            self._stream = self.fs.open_output_stream(self._tmp)
             self._writer = xlsx.XlsxWriter(self._stream, self.spec.columns)
         else:
-            self._rows = []
+            self._writer = HtmlWriter(self._stream, self.spec.title(shard, part, size), self.spec.columns)
+        self.write = self._writer.write_row
 
     @property
     def rows(self) -> int:
-        return self._writer.rows if self.spec.kind == "xlsx" else len(self._rows)
-
-    def write(self, row) -> None:
-        if self.spec.kind == "xlsx":
-            self._writer.write_row(row)
-        else:
-            self._rows.append(row)
+        return self._writer.rows
 
     def close(self) -> None:
-        n = self.rows
-        if self.spec.kind == "xlsx":
-            self._writer.close()
-            self._stream.close()
-        else:
-            title = self.spec.title(self.shard, self.part, n)
-            with self.fs.open_output_stream(self._tmp) as s:
-                s.write(_html_page(title, self.spec.columns, self._rows))
-            self._rows = []
+        self._writer.close()
+        self._stream.close()
         final = f"{self.root}/{self.name}"
         self.fs.move(self._tmp, final)
-        self.done.append((self.shard, self.part, final, n))
+        self.done.append((self.shard, self.part, final, self.rows))
+
 
+def _task(spec: FileSpec, out: str, run_id: str, shard_idx: int | None, value_idx: list[int], page_idx: int | None):
+    """Writes the rows of a partition, sorted by shard.  Rows that know their
+    page carry its number at ``page_idx`` and its size after that; else a file
+    is full at ``spec.max_rows``."""
 
-def _task(spec: FileSpec, out: str, run_id: str, shard_idx: int | None, value_idx: list[int]):
     def run(batches):
         w = _TaskWriter(spec, out, run_id)
         current = None
@@ -178,18 +191,16 @@ def _task(spec: FileSpec, out: str, run_id: str, shard_idx: int | None, value_id
             cols = [batch.column(i).to_pylist() for i in range(batch.num_columns)]
             for r in range(batch.num_rows):
                 shard = cols[shard_idx][r] if shard_idx is not None else None
-                if is_open and shard == current and w.rows >= spec.max_rows:
-                    if spec.overflow == "error":
-                        raise ValueError(
-                            f"{spec.kind} file for {shard!r} would exceed {spec.max_rows} data rows"
-                        )
-                    w.close()
-                    w.open(shard, w.part + 1)
-                elif not is_open or shard != current:
+                page, size = (cols[page_idx][r], cols[page_idx + 1][r]) if page_idx is not None else (None, None)
+                full = is_open and page is None and w.rows >= spec.max_rows
+                if full and (shard,) == current[:1] and spec.overflow == "error":
+                    raise ValueError(f"{spec.kind} file for {shard!r} would exceed {spec.max_rows} data rows")
+                if not is_open or (shard, page) != current or full:
+                    part = page or (w.part + 1 if full and (shard, page) == current else 1)
                     if is_open:
                         w.close()
-                    w.open(shard, 1)
-                    current, is_open = shard, True
+                    w.open(shard, part, size)
+                    current, is_open = (shard, page), True
                 w.write(cols[value_idx[0]][r] if spec.kind == "html" else tuple(cols[i][r] for i in value_idx))
         if is_open:
             w.close()
@@ -224,6 +235,36 @@ def html_rows(df: DataFrame, columns: Sequence[str]) -> F.Column:
     return F.concat(F.lit("<tr>"), *cells, F.lit("</tr>")) if cells else F.lit("<tr></tr>")
 
 
+def number_pages(rows: DataFrame, shard: str, order: Sequence[str], page_rows: int, folder: str) -> DataFrame:
+    """Adds ``_page`` (from 1), ``_page_rows`` and ``_row``, the place of a row in
+    its shard's ``order``, so that the pages of one large shard can be written by
+    many tasks.
+
+    Rows are sorted across the cluster by range and stored once in ``folder``.
+    Where a shard goes on in the next range, its rows count on from the sum of the
+    ranges before: one number per range and shard, not a sort of a whole shard in
+    one task."""
+    ordered = rows.repartitionByRange(shard, *order).sortWithinPartitions(shard, *order)
+    ordered = write_table(
+        ordered.withColumn("_range", F.spark_partition_id()).withColumn("_at", F.monotonically_increasing_id()), folder
+    )
+    parts = ordered.groupBy(F.col(shard).alias("_of"), F.col("_range").alias("_in")).agg(
+        F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    of_shard = Window.partitionBy("_of")
+    parts = parts.select(
+        "_of", "_in",
+        (F.sum("_n").over(of_shard.orderBy("_in")) - F.col("_n") - F.col("_first")).alias("_shift"),
+        F.sum("_n").over(of_shard).alias("_total"),
+    )
+    numbered = ordered.join(parts, F.col(shard).eqNullSafe(F.col("_of")) & (F.col("_range") == F.col("_in")))
+    numbered = numbered.withColumn("_row", F.col("_at") + F.col("_shift"))
+    full_pages = F.floor(F.col("_row") / F.lit(page_rows)) if page_rows < 2**31 else F.lit(0)
+    return numbered.withColumn("_page", (full_pages + 1).cast("bigint")).withColumn(
+        "_page_rows", F.least(F.lit(page_rows), F.col("_total") - (F.col("_page") - 1) * F.lit(page_rows))
+    )
+
+
 def export_files(
     df: DataFrame,
     out: str,
@@ -237,31 +278,40 @@ def export_files(
     ``out/manifest``.
 
     With ``shard_by`` each shard value gets its own files; without, each
-    partition writes its own.  An empty input writes one header-only file.
+    partition writes its own.  HTML pages of one shard are spread over tasks; an
+    xlsx shard, which is one file, is not.  An empty input writes one header-only
+    file.
     """
     spark = df.sparkSession
     out = qualified(spark, out)
     spec = replace(spec, sharded=shard_by is not None)
     columns = list(spec.columns)
+    order = [c for c in order_by if c != shard_by]
+    shard_col = page_col = None
     if spec.kind == "html":
-        body = df.select(*([F.col(shard_by).alias("_shard")] if shard_by else []), *[F.col(f"`{c}`") for c in order_by if c != shard_by], html_rows(df, columns).alias("_tr"))
         value_cols = ["_tr"]
-        shard_col = "_shard" if shard_by else None
-        order = [c for c in order_by if c != shard_by]
+        keys = [F.col(f"`{c}`").alias(f"_by{i}") for i, c in enumerate(order)]
+        order = [f"_by{i}" for i in range(len(order))]
+        body = df.select(*([F.col(shard_by).alias("_shard")] if shard_by else []), *keys, html_rows(df, columns).alias("_tr"))
+        if shard_by:
+            shard_col, page_col = "_shard", "_page"
+            body = number_pages(body, shard_col, order, spec.max_rows, f"{job_dir(spark, 'pages')}/{run_id}")
+            body = body.select("_shard", "_page", "_page_rows", "_row", "_tr").repartition("_shard", "_page")
+            body = body.sortWithinPartitions("_shard", "_page", "_row")
     else:
-        body = df.select(*[F.col(f"`{c}`") for c in columns])
         value_cols = columns
         shard_col = shard_by
-        order = list(order_by)
-    if shard_col:
-        body = body.repartition(shard_col).sortWithinPartitions(shard_col, *order)
-    elif order:
+        body = df.select(*[F.col(f"`{c}`") for c in columns])
+        if shard_by:
+            body = body.repartition(shard_by).sortWithinPartitions(shard_by, *order)
+    if not shard_by and order:
         body = body.sortWithinPartitions(*order)
     names = body.columns
     shard_idx = names.index(shard_col) if shard_col else None
     value_idx = [names.index(c) for c in value_cols]
+    page_idx = names.index(page_col) if page_col else None
     manifest_path = f"{out}/manifest"
-    body.mapInArrow(_task(spec, out, run_id, shard_idx, value_idx), MANIFEST).write.mode("overwrite").parquet(
+    body.mapInArrow(_task(spec, out, run_id, shard_idx, value_idx, page_idx), MANIFEST).write.mode("overwrite").parquet(
         manifest_path
     )
     manifest = spark.read.parquet(manifest_path)
@@ -280,5 +330,5 @@ def _write_empty(spec: FileSpec, out: str):
         if spec.kind == "xlsx":
             xlsx.write_rows(s, spec.columns, [])
         else:
-            s.write(_html_page(spec.title(None, 1, 0), spec.columns, []))
+            HtmlWriter(s, spec.title(None, 1, 0), spec.columns).close()
     return (None, 1, path, 0)

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from herdbook.functions.times import utc_date
 from herdbook.operators import admission, checklist, clean
 from herdbook.plans._sql import ADMITTED_CTES, STATE_CTES, utc_date as sql_utc_date
-from herdbook.session import job_dir
+from herdbook.session import job_dir, qualified
+from herdbook.sinks.files import filesystem
 from herdbook.sources.parquet import read_table, table_path
 from herdbook.streaming.merge import merge_into, read_target, replace_by_key
 
@@ -33,7 +34,7 @@ def ingest_stream(spark: SparkSession, base_dir: str, table: str, max_files_per_
     """A file stream over one table of ``base_dir``; its schema is taken from
     the files already there."""
     path = table_path(base_dir, table)
-    f, root = pafs.FileSystem.from_uri(path)
+    f, root = filesystem(qualified(spark, path))
     if f.get_file_info(root).type == pafs.FileType.Directory:
         # A folder of deliveries: every Parquet file below it, at any depth.
         schema = spark.read.option("recursiveFileLookup", "true").parquet(path).schema

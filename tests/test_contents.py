@@ -146,3 +146,17 @@ def test_a_delivered_table_has_the_rows_of_all_its_files(spark):
     assert table.count() == sum(pq.read_metadata(io.BytesIO(contents[url])).num_rows for url in tables[first])
     with pytest.raises(ValueError, match="no usable query response"):
         sharing.load_delivered_table(spark, base, name="no such table")
+
+
+def test_pages_of_one_large_shard_are_in_order_and_spread(spark):
+    rows = spark.range(5000).select(F.when(F.col("id") % 5 > 0, "big").when(F.col("id") % 10 == 0, "small").alias("lab"), (F.col("id") * 7919 % 5000).alias("n"))
+    out = _fresh()
+    run = begin_output(spark, out, "labs")
+    spec = FileSpec("html", "report", ("n",), 300, title=lambda shard, page, n: f"{shard} {page} {n}")
+    files = export_files(rows.repartition(7), out, run, spec, shard_by="lab", order_by=["n"]).orderBy("part").collect()
+    for lab in ("big", "small", None):
+        expected = sorted(r.n for r in rows.where(F.col("lab").eqNullSafe(F.lit(lab))).collect())
+        pages = [f for f in files if f.shard == lab]
+        assert [int(c) for f in pages for (c,) in _html_cells(f.path)] == expected
+        assert [f.part for f in pages] == list(range(1, len(pages) + 1)) and {f.n_rows for f in pages[:-1]} <= {300}
+        assert all(f"<h1>{lab} {f.part} {f.n_rows}</h1>" in open(f.path).read() for f in pages)
