@@ -1,16 +1,24 @@
 """Licence scan: passages compared with licence templates by the Dice
-coefficient of their word bigrams.
+coefficient of their word bigrams, repeated ones counted as often as they stand.
 
 Size bounds prune the candidates.  A passage that reaches the threshold s holds
-at least s / (2 - s) as many bigrams as its template and at most the inverse, so
-a template is skipped in texts that are too short for it.  By the same bound a
-match shares so many bigrams that it must hold one of a few chosen ones; an
-automaton finds these, and only the stretch around them is compared.
+at least s / (2 - s) as many bigrams as its template and at most the inverse.  By
+the same bound a match shares so many bigrams that it must hold one of a few
+chosen ones; an automaton finds these, and only the stretch around them is
+compared.
+
+Licences of one family differ in a few words, so several templates match the same
+passage.  The most similar one takes it; the others are compared again with what
+is left around it.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
 import re
+from bisect import bisect, insort
+from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
 from typing import NamedTuple
@@ -30,32 +38,43 @@ def bigrams(words: list[str]) -> list[tuple[str, str]]:
     return list(zip(words, words[1:]))
 
 
-def dice(a: set, b: set) -> float:
-    return 2 * len(a & b) / (len(a) + len(b)) if a or b else 0.0
-
-
 class Template(NamedTuple):
     licence: str
-    words: list[str]
-    shared: frozenset[tuple[str, str]]
+    pairs: dict[tuple[str, str], int]
+    size: int
 
     def bounds(self, threshold: float) -> tuple[int, int]:
         """Fewest and most bigrams of a passage that can match."""
         ratio = threshold / (2 - threshold)
-        return -int(-len(self.shared) * ratio // 1), int(len(self.shared) / ratio)
+        return math.ceil(self.size * ratio - 1e-9), int(self.size / ratio + 1e-9)
 
     def anchors(self, threshold: float) -> list[tuple[str, str]]:
-        """Bigrams of which every match holds one: all but as many as a match
-        must share, less one; the longest, as they are rare elsewhere."""
-        least, _ = self.bounds(threshold)
-        return sorted(self.shared, key=lambda b: (-len(b[0]) - len(b[1]), b))[: len(self.shared) - least + 1]
+        """Bigrams of which every match holds one: more than a match can lack;
+        the longest, as they are rare elsewhere."""
+        lacking, chosen = self.size - self.bounds(threshold)[0], []
+        for pair in sorted(self.pairs, key=lambda b: (-len(b[0]) - len(b[1]), b)):
+            if lacking < 0:
+                break
+            chosen.append(pair)
+            lacking -= self.pairs[pair]
+        return chosen
+
+
+class Passage(NamedTuple):
+    """Bigrams ``first`` to ``last`` of a text.  The best sorts first: the
+    highest coefficient, then the longest template."""
+
+    rank: tuple[float, int, int]
+    first: int
+    last: int
+    anchors: list[int]
 
 
 class LicenceMatcher:
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = THRESHOLD):
         self.threshold = threshold
-        split = [(name, WORD.findall(text.lower())) for name, text in templates]
-        self.templates = [Template(name, words, frozenset(bigrams(words))) for name, words in split]
+        split = [(name, bigrams(WORD.findall(text.lower()))) for name, text in templates]
+        self.templates = [Template(name, dict(Counter(pairs)), len(pairs)) for name, pairs in split]
 
     def __getstate__(self) -> dict:
         return {"threshold": self.threshold, "templates": self.templates}
@@ -72,47 +91,76 @@ class LicenceMatcher:
         automaton.make_automaton()
         return automaton
 
-    def _best(self, words: list[str], start: int, end: int, template: Template) -> tuple[float, int, int]:
-        """The passage within words[start:end] most like the template: from one
-        shared bigram to another, shortened while that helps."""
-        pairs = bigrams(words[start:end])
-        shared = [i for i, pair in enumerate(pairs) if pair in template.shared]
-        value = lambda a, b: dice(set(pairs[shared[a] : shared[b] + 1]), template.shared)
-        a, b = 0, len(shared) - 1
-        best = (value(a, b), a, b)
-        while a < b:
-            a, b = max((a + 1, b), (a, b - 1), key=lambda ends: value(*ends))
-            best = max(best, (value(a, b), a, b), key=lambda found: found[0])
-        return best[0], start + shared[best[1]], start + shared[best[2]] + 2
+    def _best(self, pairs: list[tuple[str, str]], at: int, start: int, end: int, template: Template) -> tuple[float, int, int] | None:
+        """The passage within pairs[start:end] that holds the bigram ``at`` and is
+        most like the template, if it reaches the threshold."""
+        least, most = template.bounds(self.threshold)
+        start, end = max(start, at - most + 1), min(end, at + most)
+        shared = [i for i in range(start, end) if pairs[i] in template.pairs]
+        left = Counter(pairs[i] for i in shared)
+        common = sum(min(n, template.pairs[pair]) for pair, n in left.items())
+        best, found = self.threshold - 1e-9, None
+        for k, first in enumerate(shared):
+            # No passage from here on shares more than is left.
+            if first > at or common < least or 2 * common <= best * (common + template.size):
+                break
+            missing, same = dict(template.pairs), 0
+            for last in shared[k:]:
+                if last - first >= most:
+                    break
+                if missing[pairs[last]]:
+                    missing[pairs[last]] -= 1
+                    same += 1
+                    value = 2 * same / (last - first + 1 + template.size)
+                    if value > best and last >= at:
+                        best, found = value, (value, first, last)
+            left[pairs[first]] -= 1
+            common -= left[pairs[first]] < template.pairs[pairs[first]]
+        return found
+
+    def _passages(self, pairs: list[tuple[str, str]], i: int, anchors: list[int], taken: list[tuple[int, int]]) -> Iterator[Passage]:
+        """Matches of a template around its anchors, outside the bigrams taken."""
+        template, k = self.templates[i], 0
+        while k < len(anchors):
+            at = anchors[k]
+            after = bisect(taken, (at, math.inf))
+            start = taken[after - 1][1] if after else 0
+            end = taken[after][0] if after < len(taken) else len(pairs)
+            best = self._best(pairs, at, start, end, template) if start <= at < end else None
+            own = bisect(anchors, best[2] if best else at, k)
+            if best:
+                yield Passage((-best[0], -template.size, i), best[1], best[2], anchors[k:own])
+            k = own
 
     def matches(self, text: str) -> dict[str, tuple[float, int, int]]:
-        """Per licence the best passage: coefficient, start and end."""
+        """Per licence the best passage: coefficient, start and end.  No two
+        passages overlap."""
         joined = f" {' '.join(WORD.findall(text)).lower()} "
         hits: dict[int, list[int]] = {}
+        before, counted = 0, 0
         for end, own in self.automaton.iter(joined):
+            counted += joined.count(" ", before, end)
+            before = end
             for i in own:
-                hits.setdefault(i, []).append(end)
+                hits.setdefault(i, []).append(counted - 2)
         found: dict[str, tuple[float, int, int]] = {}
         if not hits:
             return found
-        words, places = joined.split(), [m.span() for m in WORD.finditer(text)]
-        for i, ends in hits.items():
-            template = self.templates[i]
-            least, most = template.bounds(self.threshold)
-            if len(words) - 1 < least:
+        pairs, places = bigrams(joined.split()), [m.span() for m in WORD.finditer(text)]
+        # Bigrams that share a word with a chosen passage, as half-open ranges.
+        taken: list[tuple[int, int]] = []
+        waiting = [passage for i, anchors in hits.items() for passage in self._passages(pairs, i, anchors, taken)]
+        heapq.heapify(waiting)
+        while waiting:
+            passage = heapq.heappop(waiting)
+            (value, _, i), first, last, anchors = passage
+            after = bisect(taken, (last, math.inf))
+            if after and taken[after - 1][1] > first:
+                for rest in self._passages(pairs, i, anchors, taken):
+                    heapq.heappush(waiting, rest)
                 continue
-            checked, before, counted = -1, 0, 0
-            for end in ends:
-                counted += joined.count(" ", before, end)
-                before = end
-                if counted <= checked:
-                    continue
-                start, stop = max(0, counted - most - 2), counted + most + 2
-                value, a, b = self._best(words, start, stop, template)
-                if value >= self.threshold:
-                    checked = b
-                    if value > found.get(template.licence, (0,))[0]:
-                        found[template.licence] = (value, places[a][0], places[min(b, len(places)) - 1][1])
+            insort(taken, (first - 1, last + 2))
+            found.setdefault(self.templates[i].licence, (-value, places[first][0], places[last + 1][1]))
         return found
 
 

@@ -4,7 +4,7 @@ import random
 import re
 
 from herdbook.llm import decontamination, licences, personal_data, secrets
-from herdbook.llm.licence_templates import BSD_TERMS, MIT
+from herdbook.llm.licence_templates import BSD_TERMS, GNU_NOTICE, MIT, TEMPLATES
 
 
 def test_trigram_queries_name_what_every_match_contains():
@@ -89,6 +89,20 @@ def test_licences_in_wrapped_and_altered_texts(odd_docs, no_docs):
     assert licences.find_licences(no_docs).count() == 0
 
 
+def test_each_passage_gives_its_most_similar_licence_only():
+    matcher = licences.LicenceMatcher()
+    for licence, text in TEMPLATES:
+        found = matcher.matches(f"Some words before. {text} Some words after.")
+        assert set(found) == {licence} and found[licence][0] == 1, text
+    lesser = GNU_NOTICE.format(name="Lesser General Public License", version="2.1").replace("program", "library")
+    assert set(matcher.matches(lesser)) == {"LGPL-2.1"}
+    newer, older = (GNU_NOTICE.format(name="General Public License", version=v) for v in "32")
+    found = matcher.matches(f"{newer}\n{older}\n{lesser} Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0. Licensed under CC BY 4.0.")
+    spans = sorted(found.values(), key=lambda f: f[1])
+    assert set(found) == {"GPL-3.0", "GPL-2.0", "LGPL-2.1", "CC-BY-4.0", "CC-BY-SA-4.0"}
+    assert all(a[2] <= b[1] for a, b in zip(spans, spans[1:]))
+
+
 def _distance(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
