@@ -1,16 +1,21 @@
 """Benchmark decontamination by pigeonhole edit matching.
 
-A test item may appear in a document with a few edits.  It is split into one
-piece more than edits are allowed, so at least one piece is untouched wherever
-the item stands.  One automaton finds all pieces of all items in a pass over a
-text, and around each hit Myers' bit-parallel algorithm computes the item's edit
-distance.  Test items are a stated query set: they are taken in blocks of
+A test item may appear in a document with a few words replaced.  It is split into
+one piece more than edits are allowed, so at least one piece is untouched
+wherever the item stands.  One automaton finds all pieces of all items in a pass
+over a text.  Short pieces also stand in other texts by chance.  But the edits
+can be shared out among the item's parts, halved again and again, so that some
+untouched piece lies in parts that all keep to their shares: a hit is followed
+from the smallest part to the whole item, and dropped at the first part with too
+many edits.  Myers' bit-parallel algorithm computes the distances.  Test items are a stated query set: they are taken in blocks of
 bounded size, each searched in every document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
@@ -19,12 +24,13 @@ from pyspark.sql import functions as F
 
 from herdbook.sources.parquet import read_table
 
-# Edits allowed per character of an item, and the length from which any are.
-ERROR_RATE = 0.07
+# Edits allowed per character of an item, and the length from which any are.  Two
+# replaced words of six letters fit into an item of 80 characters.
+ERROR_RATE = 0.15
 MIN_EDITED = 40
 
 # Characters of items in one block.
-BLOCK_CHARS = 1 << 21
+BLOCK_CHARS = 1 << 20
 
 
 def normalised(text: str | None) -> str:
@@ -36,10 +42,60 @@ def edit_budget(item: str, rate: float = ERROR_RATE) -> int:
     return int(len(item) * rate) if len(item) >= MIN_EDITED else 0
 
 
-def pieces(item: str, count: int) -> list[tuple[int, str]]:
-    """``count`` pieces of an item with their places, of even length."""
-    cuts = [len(item) * i // count for i in range(count + 1)]
-    return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
+@lru_cache(maxsize=10_000)
+def parts(size: int, budget: int) -> list[list[tuple[int, int, int]]]:
+    """For each smallest part of an item the parts that it lies in, itself first
+    and the whole item last: start, end and share of the edits.
+
+    The smallest parts have a share of one edit, but the last has none if the
+    budget is even.  Two halves' shares make one less than their whole's, so one
+    half keeps to its share whenever the whole does.
+    """
+    count = budget // 2 + 1
+    cuts = [size * i // count for i in range(count + 1)]
+    around: list[list[tuple[int, int, int]]] = [[] for _ in range(count)]
+
+    def share_out(first: int, end: int) -> None:
+        if end - first > 1:
+            share_out(first, (first + end) // 2)
+            share_out((first + end) // 2, end)
+        share = 2 * (end - first) - 1 - (end == count and budget % 2 == 0)
+        for own in around[first:end]:
+            own.append((cuts[first], cuts[end], share))
+
+    share_out(0, count)
+    return around
+
+
+class Piece(NamedTuple):
+    """A piece that is untouched in some matches, and what stands beside it then.
+
+    A part with one edit has one untouched half, the piece, and of the other half
+    either the quarter ``near`` the piece stands in its place or the ``far`` one
+    does, give or take a character.  Places count from the piece's last
+    character.
+    """
+
+    near: str
+    near_at: int
+    far: str
+    far_from: int
+    far_to: int
+    item: int
+    offset: int
+    part: int
+
+
+def pieces(text: str, item: int, budget: int) -> Iterator[tuple[str, Piece]]:
+    for part, ((a, b, share), *_) in enumerate(parts(len(text), budget)):
+        if not share:
+            yield text[a:b], Piece("", 0, "", 0, 0, item, b - 1, part)
+            continue
+        half = (a + b) // 2
+        left, right = (a + half) // 2, (half + b) // 2
+        yield text[a:half], Piece(text[half:right], 1, text[right:b], right - half, b - half + 2, item, half - 1, part)
+        last = b - 1
+        yield text[half:b], Piece(text[left:half], left - last, text[a:left], a - last - 1, left - last + 1, item, last, part)
 
 
 def letter_masks(item: str) -> dict[str, int]:
@@ -77,10 +133,10 @@ class ItemMatcher:
         self.items, self.rate = items, rate
         self.budgets = [edit_budget(text, rate) for _, text in items]
         self.masks = [letter_masks(text) for _, text in items]
-        places: dict[str, list[tuple[int, int]]] = {}
+        places: dict[str, list[Piece]] = {}
         for i, (_, text) in enumerate(items):
-            for start, piece in pieces(text, self.budgets[i] + 1):
-                places.setdefault(piece, []).append((i, start + len(piece) - 1))
+            for letters, piece in pieces(text, i, self.budgets[i]):
+                places.setdefault(letters, []).append(piece)
         self.automaton = ahocorasick.Automaton()
         for piece, own in places.items():
             self.automaton.add_word(piece, own)
@@ -89,13 +145,26 @@ class ItemMatcher:
     def __reduce__(self):
         return _matcher, (tuple(self.items), self.rate)
 
+    def _within_shares(self, text: str, start: int, i: int, part: int) -> bool:
+        """Whether the parts around a piece keep to their shares of the edits, if
+        item ``i`` stands at ``start``; the whole item is not compared."""
+        item = self.items[i][1]
+        for a, b, share in parts(len(item), self.budgets[i])[part][:-1]:
+            stretch = text[max(0, start + a - share) : max(0, start + b + share)]
+            if edit_distance_within(letter_masks(item[a:b]), b - a, stretch) > share:
+                return False
+        return True
+
     def matches(self, text: str) -> dict[int, int]:
         """The numbers of the items within their budgets, with their smallest
         distance."""
         starts: dict[int, set[int]] = {}
         for end, own in self.automaton.iter(text):
-            for i, offset in own:
-                starts.setdefault(i, set()).add(end - offset)
+            for near, near_at, far, far_from, far_to, i, offset, part in own:
+                if text.startswith(near, end + near_at) or text.find(far, max(0, end + far_from), max(0, end + far_to)) >= 0:
+                    start = end - offset
+                    if start not in starts.get(i, ()) and self._within_shares(text, start, i, part):
+                        starts.setdefault(i, set()).add(start)
         found = {}
         for i, at in starts.items():
             item, budget, best = self.items[i][1], self.budgets[i], len(self.items[i][1])
@@ -141,7 +210,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and test item found in it: ``doc_id``, ``item_id``,
     ``distance`` (edits) and ``item_chars``.
 
-    Case and white space don't count.  Up to seven in a hundred characters of an item may
+    Case and white space don't count.  Up to 15 in a hundred characters of an item may
     be edited; items under 40 characters must appear unedited.  Null and empty
     items match nothing, null texts hold nothing.  Repeated rows of either table
     give repeated rows; rows without an id are searched too.  Other columns are

@@ -138,3 +138,12 @@ def test_edited_items_are_found_within_their_budget(spark, odd_docs, no_docs):
     assert decontamination.drop_leaking(odd_docs, benchmark).count() == odd_docs.count() - 2
     assert decontamination.find_leaks(no_docs, benchmark).count() == 0
     assert decontamination.find_leaks(odd_docs, benchmark.where("item_id > 1")).count() == 0
+
+
+def test_items_with_replaced_words_are_found():
+    # Made up for the test.
+    item = "the barn holds forty cows and every morning each animal visits the feeder twice."
+    edited = item.replace("morning", "evening").replace("animal", "heifer").replace("forty", "sixty")
+    matcher = decontamination.ItemMatcher([(1, item)])
+    assert matcher.matches(f"some text before {edited} and after") == {0: _distance(item, edited)}
+    assert not matcher.matches("the barn holds forty pigs but on most days no animal visits the feeder at all")
