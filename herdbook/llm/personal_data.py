@@ -2,15 +2,18 @@
 
 Patterns find the protected entities: mail and network addresses, card and
 phone numbers.  The words around them can give away what was removed.  How much
-a word tells about a kind of entity follows from their co-occurrence in the
-whole corpus: the pointwise mutual information of "the word appears" and "the
-kind appears close by", as a share of the information that the kind's own
-appearance carries.  Words that disclose more than a threshold are generalised
+a word tells about a kind of entity, or about a single address or number, follows
+from their co-occurrence in the whole corpus: the pointwise mutual information of
+"the word appears" and "the entity appears close by", as a share of the
+information that the entity's own appearance carries.  Rare words count too, if
+chance hardly explains that they stand there so often.  Words that disclose more than a threshold are generalised
 near such entities, or removed when they disclose nearly everything.
 """
 
 from __future__ import annotations
 
+import hashlib
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -27,9 +30,10 @@ KINDS = ("email", "ip", "card", "phone")
 # Characters on either side of an entity that count as close by.
 CONTEXT_CHARS = 60
 
-# Documents in which a word must stand near a kind before it is judged, and the
-# disclosed share of information from which it is generalised or removed.
-MIN_SUPPORT = 20
+# Chance that any word of a corpus is judged though it stands near an entity by
+# accident, and the disclosed share of information from which a word is
+# generalised or removed.
+SIGNIFICANCE = 0.05
 GENERALISE, REMOVE = 0.7, 0.9
 
 # Distinct words that a task counts before it hands its counts on.
@@ -82,35 +86,44 @@ def entity_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def context_words(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, str, int, int]]:
-    """Whole words close to an entity and outside all of them, with its kind."""
+def entity_value(kind: str, written: str) -> int:
+    """A number for an address or number, however it is written."""
+    plain = written.lower() if kind in ("email", "ip") else DIGITS.sub("", written)
+    return int.from_bytes(hashlib.blake2b(f"{kind}:{plain}".encode(), digest_size=8).digest(), "big", signed=True)
+
+
+def context_words(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, str, int, int, int]]:
+    """Whole words close to an entity and outside all of them, with its kind and
+    value."""
     taken = [(a, b) for _, a, b in spans]
     found = set()
     for kind, a, b in spans:
+        value = entity_value(kind, text[a:b])
         for start, end in ((max(0, a - CONTEXT_CHARS), a), (b, min(len(text), b + CONTEXT_CHARS))):
             for m in WORD.finditer(text, start, end):
                 whole = not (m.start() and text[m.start() - 1].isalpha()) and not text[m.end() : m.end() + 1].isalpha()
                 if whole and not any(m.start() < y and x < m.end() for x, y in taken):
-                    found.add((m[0].lower(), kind, *m.span()))
-    return sorted(found, key=lambda w: (w[2], w[1]))
+                    found.add((m[0].lower(), kind, value, *m.span()))
+    return sorted(found, key=lambda w: (w[3], w[1], w[2]))
 
 
 def _found(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Entities and their context words in every document."""
 
-    @F.arrow_udf("spans array<struct<kind:string,start:int,end:int>>, words array<struct<word:string,kind:string,start:int,end:int>>")
+    @F.arrow_udf("spans array<struct<kind:string,start:int,end:int>>, words array<struct<word:string,kind:string,value:long,start:int,end:int>>")
     def find(texts: pa.Array) -> pa.Array:
         spans, words = [], []
         for text in texts:
             text = text.as_py() or ""
             own = entity_spans(text)
             spans.append([{"kind": k, "start": a, "end": b} for k, a, b in own])
-            words.append([{"word": w, "kind": k, "start": a, "end": b} for w, k, a, b in context_words(text, own)])
+            words.append([{"word": w, "kind": k, "value": v, "start": a, "end": b} for w, k, v, a, b in context_words(text, own)])
         place = [("start", pa.int32()), ("end", pa.int32())]
-        kinds = [pa.struct([("kind", pa.string()), *place]), pa.struct([("word", pa.string()), ("kind", pa.string()), *place])]
+        kinds = [pa.struct([("kind", pa.string()), *place]), pa.struct([("word", pa.string()), ("kind", pa.string()), ("value", pa.int64()), *place])]
         return pa.StructArray.from_arrays([pa.array(c, pa.list_(k)) for c, k in zip((spans, words), kinds)], ["spans", "words"])
 
-    return docs.select(F.col(id_col).alias("id"), find(F.col(text_col)).alias("found")).select("id", "found.spans", "found.words")
+    found = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), find(F.col(text_col)).alias("found"))
+    return found.select("id", "text_hash", "found.spans", "found.words")
 
 
 def _word_documents(docs: DataFrame, text_col: str) -> DataFrame:
@@ -129,18 +142,34 @@ def _word_documents(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n_word"))
 
 
-def disclosing_words(docs: DataFrame, found: DataFrame, text_col: str = "text", least: int = MIN_SUPPORT) -> DataFrame:
-    """``word``, ``kind`` and ``share``: how much of the information in "an
-    entity of this kind is close by" the word gives away, 1 at most."""
-    totals = found.agg(F.count("*").alias("n_docs"), *[F.count_if(F.array_contains("spans.kind", k)).alias(k) for k in KINDS])
-    near = found.select(F.explode(F.array_distinct(F.transform("words", lambda w: F.struct(w["word"].alias("word"), w["kind"].alias("kind"))))).alias("w"))
-    near = near.groupBy("w.word", "w.kind").agg(F.count("*").alias("n_near")).where(F.col("n_near") >= least)
-    counted = near.join(_word_documents(docs, text_col).withColumnRenamed("word", "of"), F.col("word") == F.col("of"))
+def disclosing_words(docs: DataFrame, found: DataFrame, text_col: str = "text") -> DataFrame:
+    """``word``, ``kind``, ``value`` and ``share``: how much of the information in
+    "this entity is close by" the word gives away, 1 at most.  Without a value,
+    any entity of the kind is meant.
+
+    A word must stand near the entity in two different texts at least, and more
+    often than chance explains, given how many pairs are compared.
+    """
+    totals = found.agg(
+        F.count("*").alias("n_docs"), F.sum(F.size("words")).alias("n_pairs"), *[F.count_if(F.array_contains("spans.kind", k)).alias(k) for k in KINDS]
+    )
     n = totals.first().asDict()
+    pair = lambda value: lambda w: F.struct(w["word"].alias("word"), w["kind"].alias("kind"), value(w).alias("value"))
+    pairs = F.array_union(F.transform("words", pair(lambda w: w["value"])), F.transform("words", pair(lambda w: F.lit(None).cast("long"))))
+    near = found.select("text_hash", F.explode(pairs).alias("w")).groupBy("w.word", "w.kind", "w.value")
+    near = near.agg(F.count("*").alias("n_near"), F.min("text_hash").alias("a"), F.max("text_hash").alias("b")).where("a != b").drop("a", "b")
+    values = found.select(F.explode(F.array_distinct("words.value")).alias("of_value")).groupBy("of_value").agg(F.count("*").alias("n_entity"))
     n_kind = F.element_at(F.create_map(*[F.lit(x) for k in KINDS for x in (k, n[k])]), F.col("kind"))
-    information = F.log2(F.lit(n["n_docs"]) / n_kind)
-    mutual = F.log2(F.col("n_near") * n["n_docs"] / (F.col("n_word") * n_kind))
-    return counted.where(n_kind < n["n_docs"]).select("word", "kind", (mutual / information).alias("share"))
+    of_kinds = near.where("value is null").withColumn("n_entity", n_kind)
+    of_values = near.join(values.where("n_entity > 1"), F.col("value") == F.col("of_value")).drop("of_value")
+    counted = of_kinds.unionByName(of_values).join(_word_documents(docs, text_col).withColumnRenamed("word", "of"), F.col("word") == F.col("of"))
+    # Chernoff's bound for a Poisson count; the first time only names the pair.
+    expected, further = F.col("n_word") * F.col("n_entity") / F.lit(n["n_docs"]), F.col("n_near") - 1
+    chance = further - expected + further * F.log(expected / further)
+    counted = counted.where((further > expected) & (chance <= math.log(SIGNIFICANCE / max(n["n_pairs"] or 0, 1))))
+    information = F.log2(F.lit(n["n_docs"]) / F.col("n_entity"))
+    mutual = F.log2(F.col("n_near") * n["n_docs"] / (F.col("n_word") * F.col("n_entity")))
+    return counted.where(F.col("n_entity") < n["n_docs"]).select("word", "kind", "value", (mutual / information).alias("share"))
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -155,10 +184,11 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     ensure_checkpoint_dir(docs.sparkSession)
     found = _found(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     judged = disclosing_words(docs, found, text_col).where(F.col("share") >= GENERALISE)
-    judged = judged.select(F.col("word").alias("of"), F.col("kind").alias("of_kind"), "share")
+    judged = judged.select(F.col("word").alias("of"), F.col("kind").alias("of_kind"), F.col("value").alias("of_value"), "share")
     words = found.select("row", F.explode("words").alias("w")).select("row", "w.*")
     action = F.when(F.max("share") >= REMOVE, "remove").otherwise("generalise")
-    told = words.join(judged, (F.col("word") == F.col("of")) & (F.col("kind") == F.col("of_kind"))).groupBy("row", "start", "end", "word").agg(action.alias("action"))
+    same = (F.col("word") == F.col("of")) & (F.col("kind") == F.col("of_kind")) & (F.col("of_value").isNull() | (F.col("value") == F.col("of_value")))
+    told = words.join(judged, same).groupBy("row", "start", "end", "word").agg(action.alias("action"))
     told = told.groupBy(F.col("row").alias("in_row")).agg(F.array_sort(F.collect_list(F.struct("start", "end", "word", "action"))).alias("told"))
     return found.join(told, F.col("row") == F.col("in_row"), "left").select(
         F.col("id").alias(id_col), F.col("spans").alias("entities"), F.coalesce("told", F.expr("array()")).alias("words")

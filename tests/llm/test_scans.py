@@ -76,6 +76,17 @@ def test_words_that_give_an_entity_away(spark, odd_docs, no_docs):
     assert personal_data.sanitise(no_docs).count() == 0
 
 
+def test_rare_words_that_give_one_address_away(spark):
+    # Names and addresses are made up for the test.
+    rows = [(i, f"Note {i}: ask Marwick (q7@farm.example) about the day") for i in range(5)]
+    rows += [(10 + i, f"ask about the day, {i}@farm.example") for i in range(200)]
+    rows += [(300 + i, "Copied once more: Tolland x9@farm.example") for i in range(3)]
+    rows += [(400 + i, "ask about the long day") for i in range(400)]
+    rows = {r.doc_id: r for r in personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {(w.word, w.action) for w in rows[0].words} == {("note", "remove"), ("marwick", "remove")}
+    assert not rows[10].words and not rows[300].words and not rows[400].words
+
+
 def test_licences_in_wrapped_and_altered_texts(odd_docs, no_docs):
     matcher = licences.LicenceMatcher()
     notice = "x = 1\n# " + MIT.replace("\n", "\n# ").replace("Software", "Work", 2) + "\ny = 2"
