@@ -135,3 +135,24 @@ def unknown_fiber_codes(diet: DataFrame) -> DataFrame:
     return suspicious.groupBy("nutrient").agg(
         F.count_distinct("sequence").alias("n_rows"), F.count_distinct("workbook_id").alias("n_workbooks")
     )
+
+
+def match_animals(readings: DataFrame, animals: DataFrame) -> DataFrame:
+    """``readings`` (``workbook_id``, ``animal_id`` and others) with the animal that their
+    workbook's animal sheet means: ``status`` and ``matched_id``, as spelled there.
+
+    The status is ``exact``; ``repaired`` if one animal alone differs in case, spaces and
+    signs only; ``ambiguous`` if several do; else ``unknown``.  Identifiers are matched
+    once each, not once per reading."""
+    keys = ["workbook_id", "animal_id"]
+    letters = F.regexp_replace(F.lower("animal_id"), r"[^\p{L}\p{N}]", "")
+    known = animals.select(*keys).where("animal_id is not null").distinct()
+    alike = known.select("workbook_id", "animal_id", letters.alias("letters")).where("letters != ''")
+    alike = alike.groupBy("workbook_id", "letters").agg(F.count("*").alias("n_alike"), F.min("animal_id").alias("alike"))
+    typed = readings.select(*keys).where("animal_id is not null").distinct().withColumn("letters", letters)
+    found = typed.join(known.withColumn("exact", F.lit(True)), keys, "left").join(alike, ["workbook_id", "letters"], "left")
+    status = F.when(F.col("exact"), "exact").when(F.col("n_alike") == 1, "repaired").when(F.col("n_alike") > 1, "ambiguous").otherwise("unknown")
+    matched = F.when(F.col("exact"), F.col("animal_id")).when(F.col("n_alike") == 1, F.col("alike"))
+    found = found.select(*keys, status.alias("status"), matched.alias("matched_id"))
+    return readings.join(found, keys, "left").select(*readings.columns, F.coalesce("status", F.lit("unknown")).alias("status"), "matched_id")
+

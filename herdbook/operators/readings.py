@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from herdbook.functions.times import MICROS_PER_DAY, utc_date, utc_month
 from herdbook.operators.admission import admit_rows
+from herdbook.operators.ranking import number_rows
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -133,3 +134,27 @@ def approx_ch4_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFra
         F.percentile_approx("ch4_g_d", 0.5, accuracy).alias("p50"),
         F.percentile_approx("ch4_g_d", 0.95, accuracy).alias("p95"),
     )
+
+
+def suspect_values(measured: DataFrame, folder: str, spreads: float = 8.0, min_values: int = 10) -> DataFrame:
+    """The values of ``measured`` (``workbook_id``, ``column_name``, ``value`` and others)
+    that lie more than ``spreads`` spreads from the median of their workbook's column,
+    with ``median`` and ``spread``, the median distance from it.
+
+    Columns of a workbook with fewer than ``min_values`` values, or half of them equal,
+    have none.  Medians are exact: values are numbered in order, so that no task holds a
+    whole workbook, and the middle ones averaged.  ``folder`` keeps the ordered values."""
+    keyed = measured.withColumn("_key", F.struct("workbook_id", "column_name"))
+
+    def middle(rows: DataFrame, value: str, name: str) -> tuple[DataFrame, DataFrame]:
+        ordered = number_rows(rows, "_key", [value], f"{folder}/{name}")
+        in_middle = F.col("_row").between(F.floor((F.col("_total") - 1) / 2), F.floor(F.col("_total") / 2))
+        return ordered, ordered.where(in_middle).groupBy(F.col("_key").alias("_own")).agg(F.avg(value).alias(name), F.max("_total").alias("_values"))
+
+    ordered, medians = middle(keyed, "value", "median")
+    known = ordered.select(*keyed.columns).join(medians.where(F.col("_values") >= min_values), F.col("_key").eqNullSafe(F.col("_own")))
+    known = known.select(*keyed.columns, "median").withColumn("_distance", F.abs(F.col("value") - F.col("median")))
+    ordered, distances = middle(known, "_distance", "spread")
+    far = ordered.join(distances.where("spread > 0").select("_own", "spread"), F.col("_key").eqNullSafe(F.col("_own")))
+    return far.where(F.col("_distance") > F.lit(spreads) * F.col("spread")).select(*measured.columns, "median", "spread")
+

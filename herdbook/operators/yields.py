@@ -7,6 +7,9 @@ largest workbook; each sheet is reduced to one row per key before it is joined.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,3 +82,44 @@ def animal_day_panel(daily: DataFrame, intake: DataFrame, milk: DataFrame, weigh
         F.coalesce("n_visits", F.lit(0)).cast("long").alias("n_visits"),
         "mean_ch4_g_d", "mean_co2_g_d", "dmi_kg", "milk_kg", "weight_kg",
     )
+
+
+def fixed_effects_slopes(rows: DataFrame, group: str, target: str, terms: Sequence[str]) -> DataFrame:
+    """Least-squares slopes of ``target`` over ``terms`` with a constant for each value of
+    ``group``: a row per term with ``term``, ``slope``, ``std_error``, ``n_rows`` and
+    ``n_groups``.
+
+    Only variation within groups counts.  Spark merges each group's covariances from
+    partial ones, so rows are read once, and a handful of sums reaches the driver.
+    Slopes are NULL if they are not unique, errors also without degrees of freedom."""
+    names = [*terms, target]
+    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
+    within = rows.groupBy(group).agg(F.count(F.lit(1)).alias("n"), *[F.covar_pop(names[i], names[j]).alias(f"c{i}_{j}") for i, j in pairs])
+    sums = within.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups"), *[F.sum(F.col("n") * F.col(f"c{i}_{j}")).alias(f"c{i}_{j}") for i, j in pairs]).first()
+    n_rows, n_groups, k = sums.n or 0, sums.groups, len(terms)
+    products = np.zeros((k + 1, k + 1))
+    for i, j in pairs:
+        products[i, j] = products[j, i] = sums[f"c{i}_{j}"] or 0.0
+    slopes, errors = [None] * k, [None] * k
+    scale = np.sqrt(np.diag(products)[:k])
+    if scale.all() and np.linalg.eigvalsh(scaled := products[:k, :k] / np.outer(scale, scale))[0] > 1e-10:
+        inverse = np.linalg.inv(scaled) / np.outer(scale, scale)
+        found = inverse @ products[:k, k]
+        slopes = found.tolist()
+        if (freedom := n_rows - n_groups - k) > 0:
+            left = max(products[k, k] - found @ products[:k, k], 0.0)
+            errors = np.sqrt(left / freedom * np.diag(inverse)).tolist()
+    result = [(term, slope, error, n_rows, n_groups) for term, slope, error in zip(terms, slopes, errors)]
+    return rows.sparkSession.createDataFrame(result, "term string, slope double, std_error double, n_rows bigint, n_groups bigint")
+
+
+def ch4_prediction(panel: DataFrame, max_ch4: float = 2000.0, max_dmi: float = 100.0) -> DataFrame:
+    """How daily methane follows from feed intake, milk yield and body weight, allowing
+    for differences between workbooks.  Takes an :func:`animal_day_panel`; days without
+    one of the values, or with an implausible flux or intake, are left out."""
+    terms = ["dmi_kg", "milk_kg", "weight_kg"]
+    for name in ["mean_ch4_g_d", *terms]:
+        panel = panel.where(F.col(name).isNotNull() & ~F.isnan(name) & (F.abs(name) < float("inf")))
+    panel = panel.where((F.col("mean_ch4_g_d") > 0) & (F.col("mean_ch4_g_d") < max_ch4) & (F.col("dmi_kg") > 0) & (F.col("dmi_kg") < max_dmi))
+    return fixed_effects_slopes(panel, "workbook_id", "mean_ch4_g_d", terms).withColumnRenamed("n_groups", "n_workbooks")
+

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from herdbook.operators import admission, lookups
 from herdbook.operators.clean import drop_lineage
+from herdbook.operators.readings import distinct_rows
 from herdbook.plans._sql import ADMITTED_CTES, fold, trim_ws
 from herdbook.plans.intake import BREED_KEYS_CTE
 from herdbook.session import job_dir
@@ -143,3 +144,25 @@ SELECT d.workbook_id, d.diet_code, fib.fraction, fib.family, fib.amylase_treated
 FROM diet_nutrients d JOIN {FIBER_VALUES} ON lower(fib.fraction) = lower({trim_ws('d.nutrient')})
 WHERE d.workbook_id IN (SELECT workbook_id FROM admitted)
 """
+
+
+def match_reading_animals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The animal of each gas reading, even if its identifier was typed differently."""
+    readings = distinct_rows(read_table(spark, base_dir, "gas_readings").select("sequence", "workbook_id", "animal_id"))
+    return lookups.match_animals(readings, read_table(spark, base_dir, "animals"))
+
+
+_LETTERS = r"regexp_replace(lower(animal_id), '[^\p{L}\p{N}]', '', 'g')"
+
+MATCH_READING_ANIMALS_SQL = f"""
+WITH known AS (SELECT DISTINCT workbook_id, animal_id, {_LETTERS} AS letters FROM animals),
+visits AS (SELECT DISTINCT sequence, workbook_id, animal_id, {_LETTERS} AS letters FROM gas_readings),
+alike AS (
+  SELECT workbook_id, letters, count(*) AS n, min(animal_id) AS one FROM known WHERE letters <> '' GROUP BY workbook_id, letters
+)
+SELECT v.sequence, v.workbook_id, v.animal_id,
+       CASE WHEN k.animal_id IS NOT NULL THEN 'exact' WHEN a.n = 1 THEN 'repaired' WHEN a.n > 1 THEN 'ambiguous' ELSE 'unknown' END AS status,
+       CASE WHEN k.animal_id IS NOT NULL THEN k.animal_id WHEN a.n = 1 THEN a.one END AS matched_id
+FROM visits v LEFT JOIN known k ON k.workbook_id = v.workbook_id AND k.animal_id = v.animal_id
+LEFT JOIN alike a ON a.workbook_id = v.workbook_id AND a.letters = v.letters
+"""

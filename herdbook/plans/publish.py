@@ -1,9 +1,10 @@
 """Publishing: analysis-ready exports (Parquet, xlsx, HTML) of the shared
 sheet tables, and the end-to-end intake run.
 
-Every publishing job replaces its whole output folder (through Spark's
-overwrite commit) before it writes, so a smaller snapshot leaves nothing
-stale behind.  A table is cleaned once and written as its Parquet snapshot
+Whole tables are published in versions (:mod:`herdbook.sinks.versions`): readers
+keep the last complete one until the next is complete.  Other exports replace
+their output folder (through Spark's overwrite commit) before they write.  Either
+way a smaller snapshot leaves nothing stale behind.  A table is cleaned once and written as its Parquet snapshot
 first; the xlsx and HTML exports then read that snapshot instead of
 recomputing the cleaning.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdbook.operators import admission, clean, quality
+from herdbook.operators.changes import row_changes
 from herdbook.operators import catalog as cat
 from herdbook.operators.submissions import parse_workbook_names
 from herdbook.plans._sql import ADMITTED_CTES, official
@@ -24,8 +26,9 @@ from herdbook.plans.intake import FINDINGS_CTE, _quality_inputs
 from herdbook.plans.sharing import load_shared_table, sheet_catalog
 from herdbook.session import job_dir
 from herdbook.sinks import xlsx
-from herdbook.sinks.files import FileSpec, begin_output, export_files
+from herdbook.sinks.files import FileSpec, begin_output, export_files, export_in_order
 from herdbook.sinks.tables import write_table
+from herdbook.sinks.versions import begin_version, finish_version, published_folder
 from herdbook.sources.parquet import read_table, scan_table
 
 HTML_PAGE_ROWS = 50_000
@@ -96,6 +99,29 @@ FROM c, generate_series(1, CAST(ceil(n / 50000.0) AS BIGINT)) AS g(p)
 """
 
 
+def export_in_sequence_order(spark: SparkSession, base_dir: str, out: str | None = None, part_rows: int = HTML_PAGE_ROWS) -> DataFrame:
+    """The cleaned gas readings as numbered xlsx and HTML files that, read in order,
+    keep the order of the ``sequence`` column, which they don't hold."""
+    stem = "study__sheets__gas_readings"
+    if not 0 < part_rows <= XLSX_DATA_ROWS:
+        raise ValueError(f"a part holds 1 to {XLSX_DATA_ROWS} rows")
+    rows = clean.timestamps_to_utc(_t(spark, base_dir, "gas_readings"))
+    columns = tuple(clean.drop_lineage(rows).columns)
+    out = out or job_dir(spark, "exports/gas_readings_in_order")
+    run_id = begin_output(spark, out, "export_in_sequence_order")
+    specs = [FileSpec(kind, stem, columns, part_rows, title=lambda shard, page, n: _title(stem, n, len(columns))) for kind in ("xlsx", "html")]
+    parts = export_in_order(rows, out, run_id, specs, "sequence")
+    return parts.select(
+        F.col("part").cast("int").alias("part_no"), "n_rows", F.col("first").alias("first_sequence"), F.col("last").alias("last_sequence")
+    )
+
+
+EXPORT_IN_SEQUENCE_ORDER_SQL = """
+SELECT CAST(part + 1 AS INTEGER) AS part_no, count(*) AS n_rows, min(sequence) AS first_sequence, max(sequence) AS last_sequence
+FROM (SELECT sequence, (row_number() OVER (ORDER BY sequence) - 1) // 50000 AS part FROM gas_readings) GROUP BY part
+"""
+
+
 # --- publishing whole tables --------------------------------------------------
 
 
@@ -135,18 +161,51 @@ def publish_tables(
     spark: SparkSession, tables: Sequence[Publication], out: str,
     formats: Sequence[str] = FORMATS, page_rows: int = HTML_PAGE_ROWS,
 ) -> DataFrame:
-    """Clean every table and export it to ``out/<stem>`` (see
-    :func:`export_table`).  An empty catalog or a stem collision fails before
-    anything is written; the run replaces all earlier output.  Returns
-    ``(stem, n_rows, n_cols)``."""
+    """Clean every table and export it to ``<stem>`` in a new version at ``out`` (see
+    :func:`export_table`), which readers get once it is complete.  An empty catalog
+    or a stem collision fails before anything is written.  Returns
+    ``(stem, n_rows, n_cols)``, which the version holds as ``tables``."""
     named = cat.shared_tables(spark, [(t.share, t.schema, t.name, ()) for t in tables])
     cat.check_stems(named)
-    run_id = begin_output(spark, out, "publish")
+    version = begin_version(spark, out, "publish")
     summary = [
-        (n.stem, *export_table(clean.clean_table(t.rows), n.stem, f"{out}/{n.stem}", run_id, formats, page_rows))
+        (n.stem, *export_table(clean.clean_table(t.rows), n.stem, f"{version.folder}/{n.stem}", version.run_id, formats, page_rows))
         for t, n in zip(tables, named)
     ]
-    return spark.createDataFrame(summary, "stem string, n_rows bigint, n_cols int")
+    report = write_table(spark.createDataFrame(summary, "stem string, n_rows bigint, n_cols int"), f"{version.folder}/tables")
+    finish_version(version)
+    return report
+
+
+def publish_changes(
+    spark: SparkSession, tables: Sequence[Publication], out: str,
+    formats: Sequence[str] = FORMATS, page_rows: int = HTML_PAGE_ROWS,
+) -> DataFrame:
+    """:func:`publish_tables`, with a report of what changed since the last version.
+
+    Returns ``(name, n_rows, n_added, n_removed)``.  The rows themselves are written
+    to ``<stem>/changes`` before readers get the version.  All rows of a table that the
+    last version lacks are added ones."""
+    if "parquet" not in formats:
+        raise ValueError("versions are compared by their Parquet snapshots")
+    named = cat.shared_tables(spark, [(t.share, t.schema, t.name, ()) for t in tables])
+    cat.check_stems(named)
+    before = published_folder(spark, out)
+    known = {row.stem for row in spark.read.parquet(f"{before}/tables").collect()} if before else set()
+    version = begin_version(spark, out, "publish_changes")
+    summary = []
+    for table, entry in zip(tables, named):
+        base = f"{version.folder}/{entry.stem}"
+        n_rows, _ = export_table(clean.clean_table(table.rows), entry.stem, base, version.run_id, formats, page_rows)
+        new = spark.read.parquet(f"{base}/parquet")
+        old = spark.read.parquet(f"{before}/{entry.stem}/parquet") if entry.stem in known else new.limit(0)
+        changes = write_table(row_changes(old, new), f"{base}/changes")
+        count = dict(changes.groupBy("_change").count().collect())
+        summary.append((entry.stem, entry.name, n_rows, count.get("added", 0), count.get("removed", 0)))
+    report = spark.createDataFrame(summary, "stem string, name string, n_rows bigint, n_added bigint, n_removed bigint")
+    report = write_table(report, f"{version.folder}/tables")
+    finish_version(version)
+    return report.drop("stem")
 
 
 def publish_all_tables(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from herdbook.operators import profiling, readings
 from herdbook.plans._sql import ADMITTED_CTES, utc_date
-from herdbook.session import job_dir
+from herdbook.session import job_dir, new_run_id
+from herdbook.sinks.files import remove_own_folder
 from herdbook.sinks.tables import write_table
-from herdbook.sources.parquet import read_table
+from herdbook.sources.parquet import read_table, union_parts
 
 SHEET_TABLES = ["animals", "gas_readings", "diet_nutrients", "checklist_entries"]
 
@@ -175,3 +177,44 @@ SELECT w.workbook_id,
   (SELECT count(*) FROM checklist_entries x WHERE x.workbook_id = w.workbook_id) AS n_checklist
 FROM workbooks w
 """
+
+
+# Measured columns of the sheet tables.
+MEASURED = {
+    "gas_readings": ["ch4_g_d", "co2_g_d", "o2_g_d", "h2_g_d"],
+    "intake_per_day": ["dmi_kg"],
+    "milk": ["milk_kg", "fat_pct", "protein_pct", "lactose_pct"],
+    "body_weight": ["weight_kg"],
+}
+
+
+def suspect_measurements(spark: SparkSession, base_dir: str, spreads: float = 8.0, min_values: int = 10) -> DataFrame:
+    """Measurements far from the rest of their workbook, for contributors to check, in
+    every measurement sheet and whatever the workbook's state."""
+    parts = []
+    for name, columns in MEASURED.items():
+        rows = readings.distinct_rows(_t(spark, base_dir, name).select("sequence", "workbook_id", *columns))
+        long = rows.unpivot(["sequence", "workbook_id"], columns, "column_name", "value")
+        parts.append(long.select(F.lit(name).alias("table_name"), "sequence", "column_name", "workbook_id", "value"))
+    measured = union_parts(parts).where("value is not null and not isnan(value) and abs(value) < double('infinity')")
+    run_id = new_run_id()
+    folder = f"{job_dir(spark, 'suspect_measurements')}/{run_id}"
+    found = readings.suspect_values(measured, f"{folder}/steps-{run_id}", spreads, min_values)
+    found = write_table(found, f"{folder}/found")
+    remove_own_folder(f"{folder}/steps-{run_id}", run_id)
+    return found
+
+
+SUSPECT_MEASUREMENTS_SQL = f"""
+WITH measured AS ({" UNION ALL ".join(
+    f"SELECT DISTINCT '{name}' AS table_name, sequence, '{column}' AS column_name, workbook_id, {column} AS value FROM {name}"
+    for name, columns in MEASURED.items() for column in columns)}),
+present AS (SELECT * FROM measured WHERE isfinite(value)),
+middle AS (
+  SELECT workbook_id, column_name, median(value) AS median FROM present GROUP BY ALL HAVING count(*) >= 10
+),
+distances AS (SELECT p.*, m.median, abs(p.value - m.median) AS distance FROM present p JOIN middle m USING (workbook_id, column_name)),
+spreads AS (SELECT workbook_id, column_name, median(distance) AS spread FROM distances GROUP BY ALL)
+SELECT table_name, sequence, column_name, workbook_id, value, median, spread
+FROM distances JOIN spreads USING (workbook_id, column_name) WHERE spread > 0 AND distance > 8 * spread
+"""

@@ -3,10 +3,14 @@ and query responses to analysis-ready files."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JError
+from pyarrow import ArrowException
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +18,12 @@ from herdbook.functions.text import export_stem
 from herdbook.operators.clean import clean_table
 from herdbook.plans.publish import FORMATS, HTML_PAGE_ROWS, export_table
 from herdbook.session import job_dir, new_run_id
-from herdbook.sinks.files import begin_output
+from herdbook.sinks.tables import write_table
+from herdbook.sinks.versions import begin_version, finish_version
 from herdbook.sources import sharing
-from herdbook.sources.parquet import read_table, scan_table
+from herdbook.sources.parquet import read_table
+
+log = logging.getLogger(__name__)
 
 TABLE = ["share", "schema", "name"]
 
@@ -25,8 +32,8 @@ TABLES_AT_ONCE = 8
 
 
 def resolve_catalog(listings: DataFrame, responses: DataFrame, contents: DataFrame, folder: str) -> DataFrame:
-    """One row per listed table: its name, ``stem``, ``status`` and the ``paths``
-    of its data files, which are copied from ``contents`` to ``folder``.
+    """One row per listed table: its name, ``stem``, ``status`` and data ``files``,
+    which are copied from ``contents`` to ``folder``, as ``layout`` and ``paths``.
 
     The status is the first that applies: ``collision`` (another table has the
     stem), ``no_response``, ``short`` or ``invalid_json`` (a rejected response),
@@ -37,22 +44,26 @@ def resolve_catalog(listings: DataFrame, responses: DataFrame, contents: DataFra
     answered = responses.select(*TABLE).distinct().withColumn("answered", F.lit(True))
     reasons = rejected.groupBy(*TABLE).agg(F.max("reason").alias("reason"))
     wanted = files.groupBy(*TABLE, "url").agg(F.min("file_no").alias("file_no")).join(listed.select(*TABLE), TABLE, "left_semi")
-    stored = sharing.store_files(wanted, contents, folder).groupBy(*TABLE).agg(
+    alike = sharing.store_files(wanted, contents, folder).groupBy(*TABLE, "layout").agg(
+        F.min("file_no").alias("file_no"),
         F.count_if(F.col("path").isNull()).alias("n_missing"),
-        F.array_sort(F.collect_list(F.struct("file_no", "path"))).getField("path").alias("paths"),
+        F.array_sort(F.collect_list("path")).alias("paths"),
+    )
+    stored = alike.groupBy(*TABLE).agg(
+        F.sum("n_missing").alias("n_missing"), F.array_sort(F.collect_list(F.struct("file_no", "layout", "paths"))).alias("files")
     )
     status = (
         F.when(F.col("collides"), "collision")
         .when(F.col("answered").isNull(), "no_response")
         .when(F.col("reason").isNotNull(), F.col("reason"))
         .when(F.col("n_missing") > 0, "missing_file")
-        .when(F.col("paths").isNull(), "empty")
+        .when(F.col("files").isNull(), "empty")
         .otherwise("published")
     )
     known = listed.join(shared_stems, "stem")
     for part in (answered, reasons, stored):
         known = known.join(part, TABLE, "left")
-    return known.select(*TABLE, "stem", status.alias("status"), "paths")
+    return known.select(*TABLE, "stem", status.alias("status"), "files")
 
 
 def publish_catalog(
@@ -64,29 +75,40 @@ def publish_catalog(
 
     The report has a row per table: ``share``, ``schema``, ``name``, ``stem``,
     ``status`` (see :func:`resolve_catalog`), ``n_files``, ``n_rows`` and
-    ``n_cols``.  Files go to ``out/<stem>/<format>`` and replace all earlier
-    output; without ``formats`` nothing at ``out`` changes.  An empty catalog is
-    an error.  If a table fails, the others still finish before the error is
-    raised.  Only the catalog and file paths reach the driver."""
+    ``n_cols``.  A column whose type differs between files gets their common type.  A
+    table that fails all the same has the status ``failed``, the reason goes to the
+    log, and the others are still published.  Files go to ``<stem>/<format>`` in a new
+    version at ``out``; without ``formats`` nothing at ``out`` changes.  An empty
+    catalog is an error.  Only the catalog and file paths reach the driver."""
     spark = listings.sparkSession
     catalog = resolve_catalog(listings, responses, contents, f"{job_dir(spark, 'downloads')}/{new_run_id()}").collect()
     if not catalog:
         raise ValueError("the listings name no tables")
-    loaded = [entry for entry in catalog if entry.status == "published"]
-    run_id = begin_output(spark, out, "publish_catalog") if formats else ""
+    version = begin_version(spark, out, "publish_catalog") if formats else None
 
-    def publish(entry) -> tuple[DataFrame, int, int]:
-        cleaned = clean_table(scan_table(spark, entry.paths))
-        return cleaned, *export_table(cleaned, entry.stem, f"{out}/{entry.stem}", run_id, formats, page_rows)
+    def publish(entry) -> tuple[DataFrame, int, int] | None:
+        try:
+            cleaned = clean_table(sharing.scan_layouts(spark, [(part.layout, part.paths) for part in entry.files]))
+            base = f"{version.folder}/{entry.stem}" if version else ""
+            return cleaned, *export_table(cleaned, entry.stem, base, version.run_id if version else "", formats, page_rows)
+        except (PySparkException, Py4JError, ArrowException, OSError):
+            log.exception("%s.%s.%s was not published", entry.share, entry.schema, entry.name)
+            return None
 
+    loaded = [entry for entry in catalog if entry.status == "published"]
     with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
-        runs = {entry.stem: pool.submit(inheritable_thread_target(spark)(publish), entry) for entry in loaded}
-    done = {stem: run.result() for stem, run in runs.items()}
-    report = [
-        (*entry[:5], *((len(entry.paths), *done[entry.stem][1:]) if entry.stem in done else (0, 0, 0))) for entry in catalog
-    ]
+        done = dict(zip((entry.stem for entry in loaded), pool.map(inheritable_thread_target(spark)(publish), loaded)))
+    report = []
+    for entry in catalog:
+        result = done.get(entry.stem) if entry.status == "published" else None
+        sizes = (sum(len(part.paths) for part in entry.files), *result[1:]) if result else (0, 0, 0)
+        report.append((*entry[:4], "failed" if entry.status == "published" and not result else entry.status, *sizes))
     columns = "share string, schema string, name string, stem string, status string, n_files bigint, n_rows bigint, n_cols int"
-    return spark.createDataFrame(report, columns), {stem: result[0] for stem, result in done.items()}
+    report = spark.createDataFrame(report, columns)
+    if version:
+        report = write_table(report, f"{version.folder}/tables")
+        finish_version(version)
+    return report, {stem: result[0] for stem, result in done.items() if result}
 
 
 def publish_shared_catalog(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:

@@ -154,43 +154,46 @@ FROM accepted
 """
 
 
-def load_table_by_name(spark: SparkSession, responses: DataFrame, share: str, schema: str, name: str,
-                       table_schema: StructType | None = None) -> DataFrame:
-    """Load one shared table straight from its share, schema and name: resolve
-    its file urls from its query response and scan the files as one table.
-    Only the file urls (metadata) reach the driver, to start the scan."""
-    files = sharing.file_urls(responses, share, schema, name).orderBy("file_no")
-    paths = [r.url for r in files.select("url").collect()]
-    return scan_files(spark, paths, table_schema)
-
-
-def load_delivered_table(spark: SparkSession, base_dir: str, share: str | None = None, schema: str | None = None,
-                         name: str | None = None) -> DataFrame:
-    """Load one shared table from its saved query response and the data files
-    delivered with it.  Any part of the name may be left open; of the tables
-    that fit, the first by name is taken, complete ones before those that lack
-    files.  A table without data files is empty; a file that was not delivered is
-    an error."""
-    wanted = {"share": share, "schema": schema, "name": name}
-    responses = _t(spark, base_dir, "query_responses")
-    for part, value in wanted.items():
+# Columns that :func:`load_table_by_name` gives by default.
+MILK_COLUMNS = (
+    "animal_id string, milked_at timestamp, milk_kg double, fat_pct double, protein_pct double, lactose_pct double, remarks string"
+)
+
+
+def load_table_by_name(
+    spark: SparkSession, base_dir: str, share: str | None = None, schema: str | None = None, name: str = "Milk_data",
+    columns: str = MILK_COLUMNS,
+) -> DataFrame:
+    """Load one shared table straight from its saved query response and the data files
+    delivered with it, without listing or export.
+
+    ``share`` and ``schema`` may be left open: then the first table with this ``name``
+    is taken that has data files and all of them readable, or no rows come back.  A
+    table that is named in full has to have a response, and no rejected one or
+    unreadable file; without data files it is empty.  The result has the ``columns``
+    asked for, NULL where a file lacks one; lineage columns are never among them."""
+    wanted = StructType.fromDDL(columns)
+    wanted = StructType([field for field in wanted if field.name not in clean.lineage_columns(wanted.names)])
+    responses = _t(spark, base_dir, "query_responses").where(F.col("name") == name)
+    for part, value in (("share", share), ("schema", schema)):
         responses = responses.where(F.col(part) == value) if value is not None else responses
-    contents = _t(spark, base_dir, "shared_files")
-    urls, _ = sharing.resolve_table_files(responses)
-    at_hand = contents.select(F.col("url").alias("known"))
-    lacking = urls.join(at_hand, F.col("url") == F.col("known"), "left").groupBy("share", "schema", "name")
-    lacking = lacking.agg(F.count_if(F.col("known").isNull()).alias("n_lacking"))
-    listed = sharing.table_file_sizes(responses).join(lacking, ["share", "schema", "name"], "left")
-    first = listed.orderBy(F.col("n_lacking").asc_nulls_last(), "share", "schema", "name").first()
-    if first is None:
-        raise ValueError(f"no usable query response for {wanted}")
-    files = sharing.file_urls(responses, first.share, first.schema, first.name).groupBy("url").agg(F.min("file_no").alias("file_no"))
+    table = ["share", "schema", "name"]
+    files, rejected = sharing.resolve_table_files(responses)
     folder = f"{job_dir(spark, 'downloads')}/{new_run_id()}"
-    stored = sharing.store_files(files, contents, folder).orderBy("file_no", "url").collect()
-    missing = [row.url for row in stored if row.path is None]
-    if missing:
-        raise ValueError(f"{len(missing)} data files of {first.share}.{first.schema}.{first.name} are missing, e.g. {missing[0]}")
-    return scan_files(spark, [row.path for row in stored], None if stored else StructType([]))
+    stored = sharing.store_files(files.groupBy(*table, "url").agg(F.min("file_no").alias("file_no")), _t(spark, base_dir, "shared_files"), folder)
+    alike = stored.groupBy(*table, "layout").agg(F.collect_list("path").alias("paths"), F.collect_list(F.when(F.col("path").isNull(), F.col("url"))).alias("missing"))
+    known = alike.groupBy(*table).agg(F.collect_list(F.struct("layout", "paths", "missing")).alias("files"))
+    answers = responses.select(*table).distinct().join(rejected.groupBy(*table).agg(F.max("reason").alias("reason")), table, "left").join(known, table, "left")
+    found = answers.orderBy("share", "schema").collect()
+    if share is None or schema is None:
+        found = [t for t in found if t.reason is None and t.files and not any(part.missing for part in t.files)][:1]
+    elif not found:
+        raise ValueError(f"no query response for {share}.{schema}.{name}")
+    for t in found:
+        missing = [url for part in t.files or () for url in part.missing]
+        if t.reason or missing:
+            raise ValueError(f"{share}.{schema}.{name} can't be loaded: {t.reason or f'{len(missing)} data files are unreadable, e.g. {missing[0]}'}")
+    return sharing.scan_layouts(spark, [(part.layout, part.paths) for t in found for part in t.files or ()], wanted)
 
 
 # --- loading and cleaning -----------------------------------------------------

@@ -86,3 +86,9 @@ LEFT JOIN fed f ON (f.workbook_id, f.animal_id, f.day) = (k.workbook_id, k.anima
 LEFT JOIN milked m ON (m.workbook_id, m.animal_id, m.day) = (k.workbook_id, k.animal_id, k.day)
 WHERE k.animal_id IS NOT NULL AND k.day IS NOT NULL AND k.workbook_id IN (SELECT workbook_id FROM admitted)
 """
+
+
+def ch4_prediction_equation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The methane prediction equation over the days of all admitted animals."""
+    return yields.ch4_prediction(animal_day_panel(spark, base_dir))
+

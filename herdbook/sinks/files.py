@@ -23,11 +23,12 @@ from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from herdbook.functions.text import html_escape, html_escape_str
+from herdbook.operators.ranking import number_rows
 from herdbook.session import job_dir, new_run_id, qualified
 from herdbook.sinks import xlsx
 from herdbook.sinks.tables import write_table
@@ -61,10 +62,16 @@ def begin_output(spark: SparkSession, out: str, job: str) -> str:
 
 def end_output(out: str, run_id: str) -> None:
     """Remove this run's staging folder."""
-    f, root = filesystem(out)
-    staging = f"{root}/_staging-{run_id}"
-    if f.get_file_info(staging).type != pafs.FileType.NotFound:
-        f.delete_dir(staging)
+    remove_own_folder(f"{out}/_staging-{run_id}", run_id)
+
+
+def remove_own_folder(folder: str, run_id: str) -> None:
+    """Remove a working folder that this run made, which its name shows."""
+    if not folder.endswith(run_id):
+        raise ValueError(f"{folder} was not made by run {run_id}")
+    f, root = filesystem(folder)
+    if f.get_file_info(root).type != pafs.FileType.NotFound:
+        f.delete_dir(root)
 
 
 @dataclass(frozen=True)
@@ -75,8 +82,9 @@ class FileSpec:
     file; ``overflow`` says whether a shard beyond it is an ``error`` or is
     ``split`` into numbered parts.  ``title`` gives an HTML page title from
     (shard, page number, rows on the page); the number of rows is only known, and
-    not None, for sharded pages.  Unless ``sharded``, files are named for the
-    partition that wrote them.
+    not None, for sharded pages and numbered files.  ``numbered`` files are named for
+    their number, ``sharded`` ones for their shard, others for the partition that
+    wrote them.
     """
 
     kind: str
@@ -86,6 +94,7 @@ class FileSpec:
     overflow: str = "split"
     title: Callable[[object, int, int | None], str] | None = None
     sharded: bool = False
+    numbered: bool = False
 
 
 def _safe(shard) -> str:
@@ -100,6 +109,8 @@ def _safe(shard) -> str:
 
 def _name(spec: FileSpec, shard, part: int, pid: int) -> str:
     ext = spec.kind
+    if spec.numbered:
+        return f"{spec.stem}-{part:05d}.{ext}"
     if not spec.sharded:
         return f"{spec.stem}-part{pid:05d}-{part:04d}.{ext}"
     if spec.kind == "html":
@@ -238,27 +249,8 @@ def html_rows(df: DataFrame, columns: Sequence[str]) -> F.Column:
 def number_pages(rows: DataFrame, shard: str, order: Sequence[str], page_rows: int, folder: str) -> DataFrame:
     """Adds ``_page`` (from 1), ``_page_rows`` and ``_row``, the place of a row in
     its shard's ``order``, so that the pages of one large shard can be written by
-    many tasks.
-
-    Rows are sorted across the cluster by range and stored once in ``folder``.
-    Where a shard goes on in the next range, its rows count on from the sum of the
-    ranges before: one number per range and shard, not a sort of a whole shard in
-    one task."""
-    ordered = rows.repartitionByRange(shard, *order).sortWithinPartitions(shard, *order)
-    ordered = write_table(
-        ordered.withColumn("_range", F.spark_partition_id()).withColumn("_at", F.monotonically_increasing_id()), folder
-    )
-    parts = ordered.groupBy(F.col(shard).alias("_of"), F.col("_range").alias("_in")).agg(
-        F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    of_shard = Window.partitionBy("_of")
-    parts = parts.select(
-        "_of", "_in",
-        (F.sum("_n").over(of_shard.orderBy("_in")) - F.col("_n") - F.col("_first")).alias("_shift"),
-        F.sum("_n").over(of_shard).alias("_total"),
-    )
-    numbered = ordered.join(parts, F.col(shard).eqNullSafe(F.col("_of")) & (F.col("_range") == F.col("_in")))
-    numbered = numbered.withColumn("_row", F.col("_at") + F.col("_shift"))
+    many tasks.  Rows are stored once in ``folder`` (:func:`number_rows`)."""
+    numbered = number_rows(rows, shard, order, folder)
     full_pages = F.floor(F.col("_row") / F.lit(page_rows)) if page_rows < 2**31 else F.lit(0)
     return numbered.withColumn("_page", (full_pages + 1).cast("bigint")).withColumn(
         "_page_rows", F.least(F.lit(page_rows), F.col("_total") - (F.col("_page") - 1) * F.lit(page_rows))
@@ -306,6 +298,17 @@ def export_files(
             body = body.repartition(shard_by).sortWithinPartitions(shard_by, *order)
     if not shard_by and order:
         body = body.sortWithinPartitions(*order)
+    manifest = _write_files(body, out, run_id, spec, value_cols, shard_col, page_col)
+    if page_col:
+        remove_own_folder(f"{job_dir(spark, 'pages')}/{run_id}", run_id)
+    return manifest
+
+
+def _write_files(
+    body: DataFrame, out: str, run_id: str, spec: FileSpec, value_cols: Sequence[str], shard_col: str | None, page_col: str | None
+) -> DataFrame:
+    """Write rows that are partitioned and sorted by file; returns the manifest."""
+    spark = body.sparkSession
     names = body.columns
     shard_idx = names.index(shard_col) if shard_col else None
     value_idx = [names.index(c) for c in value_cols]
@@ -322,9 +325,40 @@ def export_files(
     return manifest
 
 
+def export_in_order(df: DataFrame, out: str, run_id: str, specs: Sequence[FileSpec], order_by: str) -> DataFrame:
+    """Write ``df`` in the order of one of its columns as numbered files, in the format
+    of each of ``specs`` to a folder of its own (``out/xlsx``, ``out/html``).
+
+    File 1 holds the first ``max_rows`` rows, file 2 the next ones, and so on; the
+    column itself is only written if a spec names it.  Rows are put in order once, by
+    range over the cluster, and numbered without gathering them (:func:`number_pages`).
+    Returns a row per number: ``part``, ``n_rows``, ``first`` and ``last`` (value of
+    ``order_by`` in its first and last row).  An empty table gives one file with a header
+    only.
+    """
+    spark = df.sparkSession
+    out = qualified(spark, out)
+    (part_rows,) = {spec.max_rows for spec in specs}
+    folder = f"{job_dir(spark, 'ordered')}/{run_id}"
+    rows = number_pages(df.withColumn("_all", F.lit(0)), "_all", [order_by], part_rows, folder)
+    for spec in specs:
+        spec = replace(spec, numbered=True)
+        values = [html_rows(rows, spec.columns).alias("_tr")] if spec.kind == "html" else [F.col(f"`{c}`") for c in spec.columns]
+        body = rows.select("_page", "_page_rows", "_row", *values).repartition("_page").sortWithinPartitions("_page", "_row")
+        _write_files(body, f"{out}/{spec.kind}", run_id, spec, body.columns[3:], None, "_page")
+    bounds = rows.groupBy(F.col("_page").alias("part")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min(order_by).alias("first"), F.max(order_by).alias("last")
+    )
+    parts = write_table(bounds, f"{out}/parts")
+    if parts.isEmpty():
+        parts = write_table(spark.createDataFrame([(1, 0, None, None)], parts.schema), f"{out}/parts")
+    remove_own_folder(folder, run_id)
+    return parts
+
+
 def _write_empty(spec: FileSpec, out: str):
     f, root = filesystem(out)
-    name = f"{spec.stem}.{spec.kind}"
+    name = _name(spec, None, 1, 0) if spec.numbered else f"{spec.stem}.{spec.kind}"
     path = f"{root}/{name}"
     with f.open_output_stream(path) as s:
         if spec.kind == "xlsx":

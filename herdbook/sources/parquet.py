@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ByteType, DataType, DoubleType, IntegerType, LongType, NullType, NumericType, ShortType, StringType, StructField, StructType, TimestampType,
+)
+
+from herdbook.functions.times import utc_wall_clock
+
+WHOLE_NUMBERS = [ByteType(), ShortType(), IntegerType(), LongType()]
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -55,3 +63,68 @@ def union_parts(parts: Sequence[DataFrame], allow_missing: bool = True) -> DataF
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=allow_missing)
     return out
+
+
+def common_type(types: Iterable[DataType]) -> DataType:
+    """The type that holds a column whose files differ: the widest of several whole
+    number types, double for other mixes of numbers, text for any further mix."""
+    known = list({t.simpleString(): t for t in types if t != NullType()}.values())
+    if len(known) < 2:
+        return known[0] if known else StringType()
+    if all(t in WHOLE_NUMBERS for t in known):
+        return max(known, key=WHOLE_NUMBERS.index)
+    return DoubleType() if all(isinstance(t, NumericType) for t in known) else StringType()
+
+
+def common_schema(schemas: Iterable[StructType]) -> StructType:
+    """All columns of the schemas in order of appearance, each with its common type.
+    Names that differ in case only are one column."""
+    names: dict[str, str] = {}
+    types: defaultdict[str, list[DataType]] = defaultdict(list)
+    for schema in schemas:
+        for field in schema:
+            names.setdefault(field.name.lower(), field.name)
+            types[field.name.lower()].append(field.dataType)
+    return StructType([StructField(name, common_type(types[key])) for key, name in names.items()])
+
+
+def _converted(column: Column, stored: DataType, wanted: DataType) -> Column:
+    if isinstance(stored, TimestampType) and isinstance(wanted, StringType):
+        return F.concat(utc_wall_clock(column).cast("string"), F.lit("Z"))
+    return column.cast(wanted)
+
+
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """``df`` with the columns of ``schema``, found by name with case ignored: values
+    are converted, absent columns are NULL and others left out.  Zoned timestamps
+    become text as UTC time with a ``Z``, whatever the session's zone."""
+    stored = {field.name.lower(): field for field in df.schema}
+    columns = []
+    for field in schema:
+        own = stored.get(field.name.lower())
+        value = _converted(F.col(f"`{own.name}`"), own.dataType, field.dataType) if own else F.lit(None).cast(field.dataType)
+        columns.append(value.alias(field.name))
+    return df.select(*columns)
+
+
+def scan_files(spark: SparkSession, layouts: Sequence[tuple[StructType, Sequence[str]]], schema: StructType | None = None) -> DataFrame:
+    """One table from Parquet files whose schemas are known, as pairs of a schema and
+    the paths of its files.
+
+    The result has the columns of ``schema``, by default those of
+    :func:`common_schema`.  Files that store them in the wanted types, in whatever order
+    and with columns missing, are read in one scan; only files with a column of another
+    type are read by themselves and converted.
+    """
+    wanted = schema or common_schema(layout for layout, _ in layouts)
+    types = {field.name.lower(): field.dataType.simpleString() for field in wanted}
+    scans: defaultdict[tuple, list[tuple[StructType, Sequence[str]]]] = defaultdict(list)
+    for layout, paths in layouts:
+        other = tuple(sorted((f.name.lower(), f.dataType.simpleString()) for f in layout if types.get(f.name.lower(), "") != f.dataType.simpleString() and f.name.lower() in types))
+        scans[other].append((layout, paths))
+    parts = []
+    for alike in scans.values():
+        own = common_schema(layout for layout, _ in alike)
+        stored = StructType([field for field in own if field.name.lower() in types])
+        parts.append(conform(spark.read.schema(stored).parquet(*(path for _, paths in alike for path in paths)), wanted))
+    return union_parts(parts) if parts else spark.createDataFrame([], wanted)

@@ -11,15 +11,25 @@ responses there are.
 from __future__ import annotations
 
 import hashlib
+import json
+import re
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import PySparkTypeError
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampType
 
 from herdbook.session import qualified
 from herdbook.sinks.files import filesystem
 from herdbook.sinks.tables import write_table
+from herdbook.sources.parquet import scan_files
+
+# Signed types in which Spark reads unsigned columns.
+UNSIGNED = {pa.uint8(): pa.int16(), pa.uint16(): pa.int32(), pa.uint32(): pa.int64(), pa.uint64(): pa.decimal128(20, 0)}
 
 _SHARES_PAGE = "struct<items: array<struct<name: string>>, nextPageToken: string>"
 _TABLES_PAGE = "struct<items: array<struct<share: string, schema: string, name: string>>, nextPageToken: string>"
@@ -138,44 +148,119 @@ def table_file_sizes(responses: DataFrame) -> DataFrame:
     return p.select("share", "schema", "name", F.size("files").cast("int").alias("n_files"), total.alias("total_bytes"))
 
 
-def file_urls(responses: DataFrame, share: str, schema: str, name: str) -> DataFrame:
-    """Kept file urls of one table's accepted query responses, in order."""
-    files, _ = resolve_table_files(
-        responses.where((F.col("share") == share) & (F.col("schema") == schema) & (F.col("name") == name))
-    )
-    return files
-
-
-def _is_table(content: pa.Buffer) -> bool:
-    """Whether a file is Parquet whose pages can all be read."""
+def _readable_schema(content: pa.Buffer) -> StructType | None:
+    """Schema of a Parquet file as Spark reads it; None unless all pages can be read
+    and every column has a type that Spark knows."""
     try:
-        for _ in pq.ParquetFile(pa.BufferReader(content)).iter_batches():
+        file = pq.ParquetFile(pa.BufferReader(content))
+        for _ in file.iter_batches():
             pass
-    except (pa.ArrowException, OSError):
-        return False
-    return True
+        schema = file.schema_arrow
+        for i in range(len(file.schema)):
+            leaf = file.schema.column(i)
+            if leaf.physical_type == "INT96" and leaf.path in schema.names:  # an instant, though it says nothing of a zone
+                at = schema.get_field_index(leaf.path)
+                schema = schema.set(at, pa.field(leaf.path, pa.timestamp("us", "UTC")))
+        for at, field in enumerate(schema):
+            if field.type in UNSIGNED:
+                schema = schema.set(at, pa.field(field.name, UNSIGNED[field.type]))
+        return from_arrow_schema(schema, prefer_timestamp_ntz=True)
+    except (pa.ArrowException, OSError, PySparkTypeError):
+        return None
 
 
 def store_files(files: DataFrame, contents: DataFrame, folder: str) -> DataFrame:
     """Write the content behind the ``url`` of each row of ``files`` to
-    ``folder`` as a Parquet file of its own, and add its ``path``: NULL where
-    ``contents`` (``url``, ``content``) has no readable table for the url."""
+    ``folder`` as a Parquet file of its own, and add its ``path`` and ``layout`` (its
+    schema as JSON): NULL where ``contents`` (``url``, ``content``) has no readable
+    table for the url.  Files with one layout share a folder."""
     folder = qualified(files.sparkSession, folder)
 
     def write(batches):
         store, root = filesystem(folder)
-        store.create_dir(root, recursive=True)
         for batch in batches:
-            paths = []
+            rows = []
             for url, content in zip(batch.column("url").to_pylist(), batch.column("content")):
-                name = f"{hashlib.sha256(url.encode()).hexdigest()[:24]}.parquet"
-                readable = content.is_valid and _is_table(content.as_buffer())
-                if readable:
-                    with store.open_output_stream(f"{root}/{name}") as out:
-                        out.write(content.as_buffer())
-                paths.append(f"{folder}/{name}" if readable else None)
-            yield pa.RecordBatch.from_arrays([batch.column("url"), pa.array(paths, pa.string())], ["url", "path"])
+                schema = _readable_schema(content.as_buffer()) if content.is_valid else None
+                if schema is None:
+                    rows.append((url, None, None))
+                    continue
+                layout = schema.json()
+                part = f"layout-{_digest(layout)}"
+                store.create_dir(f"{root}/{part}", recursive=True)
+                with store.open_output_stream(f"{root}/{part}/{_digest(url)}.parquet") as out:
+                    out.write(content.as_buffer())
+                rows.append((url, f"{folder}/{part}/{_digest(url)}.parquet", layout))
+            columns = zip(*rows) if rows else ([], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.string()) for column in columns], ["url", "path", "layout"])
 
     wanted = files.select("url").distinct().join(contents.select("url", "content"), "url", "left")
-    stored = write_table(wanted.mapInArrow(write, "url string, path string"), f"{folder}/stored")
+    stored = write_table(wanted.mapInArrow(write, "url string, path string, layout string"), f"{folder}/stored")
     return files.join(stored, "url", "left")
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:24]
+
+
+def scan_layouts(spark: SparkSession, layouts: Iterable[tuple[str, Sequence[str]]], schema: StructType | None = None) -> DataFrame:
+    """:func:`scan_files` for stored files, given as layout and paths."""
+    return scan_files(spark, [(StructType.fromJson(json.loads(layout)), paths) for layout, paths in layouts], schema)
+
+
+def _partition_value(text: Column, kind: DataType) -> Column:
+    """A partition value in its declared type.  Times without a zone are UTC, and empty
+    text stands for NULL, except in text columns.  Any other text that doesn't fit is an
+    error."""
+    if isinstance(kind, StringType):
+        return text
+    zoned = F.when(text.rlike("(Z|[+-][0-9:]+)$") & text.contains(":"), text).otherwise(F.concat(text, F.lit("Z")))
+    value = (F.when(text.contains(":"), zoned).otherwise(F.concat(text, F.lit(" 00:00:00Z"))) if isinstance(kind, TimestampType) else text).try_cast(kind)
+    wrong = F.raise_error(F.concat(F.lit(f"not a partition value of type {kind.simpleString()}: "), text)).cast(kind)
+    return F.when(text.isNull() | (text == ""), F.lit(None)).when(value.isNull(), wrong).otherwise(value)
+
+
+def load_declared_table(responses: DataFrame, partitions: str | None = None) -> DataFrame:
+    """Load a table as its query response declares it: names, types and order of the
+    columns from the metadata line, partition columns from the values given per file.
+
+    A declared column that a file lacks is NULL, a narrower stored type widens, and
+    columns that are not declared are left out.  Without files the table is empty but
+    has its columns.  File urls must be paths that Spark can read.  ``partitions``, a SQL
+    condition on partition columns, picks the files to read.
+
+    Urls and partition values reach the driver, which needs them to start the scan;
+    rows get their values by a join with this list, which Spark broadcasts if small.
+    """
+    spark = responses.sparkSession
+    lines = responses.select(_response_lines(F.col("body")).alias("lines"))
+    head = F.get(F.col("lines"), F.lit(1))
+    heads = lines.select(
+        F.get_json_object(head, "$.metaData.schemaString").alias("schema"), F.get_json_object(head, "$.metaData.partitionColumns").alias("by")
+    ).distinct().collect()
+    if len(heads) != 1 or heads[0].schema is None:
+        raise ValueError("a table is loaded from responses that declare one schema")
+    if (bad := parse_responses(responses).where("reason is not null").first()) is not None:
+        raise ValueError(f"a response of {bad.share}.{bad.schema}.{bad.name} is unusable: {bad.reason}")
+    declared = StructType([StructField(f.name, f.dataType) for f in StructType.fromJson(json.loads(heads[0].schema))])
+    by = {name.lower() for name in json.loads(heads[0].by or "[]")}
+    listed = lines.select(F.explode(F.slice("lines", 3, F.greatest(F.size("lines") - 2, F.lit(0)))).alias("line"))
+    listed = listed.select(F.from_json("line", "file struct<url: string, partitionValues: map<string, string>>").getField("file").alias("file"))
+    given = F.col("file.partitionValues")
+    values = [
+        F.when(F.map_contains_key(given, F.lit(f.name)), _partition_value(F.try_element_at(given, F.lit(f.name)), f.dataType))
+        .otherwise(F.raise_error(F.lit(f"a file has no value for the partition column {f.name}")).cast(f.dataType)).alias(f.name)
+        for f in declared if f.name.lower() in by
+    ]
+    files = listed.where("file.url != ''").select(F.col("file.url").alias("_url"), *values).dropDuplicates(["_url"])
+    files = files.where(partitions) if partitions else files
+    rows = [(re.sub("^file:/+", "/", qualified(spark, row._url)), *row[1:]) for row in files.collect()]
+    if not rows:
+        return spark.createDataFrame([], declared)
+    stored = StructType([f for f in declared if f.name.lower() not in by])
+    at = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", "^file:/+", "/"), F.lit("+"), F.lit("%2B")))
+    table = spark.read.schema(stored).parquet(*(row[0] for row in rows)).select("*", at.alias("_at"))
+    joined = table.join(spark.createDataFrame(rows, files.schema), F.col("_at") == F.col("_url"), "left")
+    lost = F.raise_error(F.concat(F.lit("no partition values for "), F.col("_at")))
+    known = joined.withColumn("_known", F.when(F.col("_url").isNull(), lost).otherwise(F.lit(True))).where("_known") if by else table
+    return known.select(*[F.col(f"`{name}`") for name in declared.names])

@@ -19,6 +19,7 @@ from herdbook.operators import checklist, lookups, readings
 from herdbook.plans import publish, sharing
 from herdbook.sinks import xlsx
 from herdbook.sinks.files import FileSpec, begin_output, export_files
+from herdbook.sinks.versions import published_folder
 from herdbook.sources import workbooks
 from herdbook.sources.parquet import read_table
 from herdbook.sources.sharing import resolve_table_files
@@ -40,6 +41,7 @@ def test_tables_of_several_partitions_keep_all_rows(spark):
     out = _fresh()
     publish.publish_tables(spark, [publish.Publication("s", "t", "many", rows)], out, page_rows=400)
     expected = sorted((str(i), f"a<b {i}") for i in range(3000))
+    out = published_folder(spark, out)
     pages = glob.glob(f"{out}/s__t__many/html/*.html")
     assert sorted(cell for p in pages for cell in _html_cells(p)) == expected
     books = glob.glob(f"{out}/s__t__many/xlsx/*.xlsx")
@@ -134,18 +136,25 @@ def test_a_merge_leaves_other_months_alone(spark):
     assert merged.count() == merged.select("sequence").distinct().count() == readings_df.select("sequence").distinct().count()
 
 
-def test_a_delivered_table_has_the_rows_of_all_its_files(spark):
-    base = os.path.join(data_root(), "sf0.01")
-    table = sharing.load_delivered_table(spark, base)
-    files, _ = resolve_table_files(read_table(spark, base, "query_responses"))
+def test_a_table_loaded_by_name_has_the_rows_of_all_its_files(spark):
+    base = os.path.join(data_root(), "sf0.1")
+    table = sharing.load_table_by_name(spark, base)
+    files, rejected = resolve_table_files(read_table(spark, base, "query_responses"))
     contents = {r.url: bytes(r.content) for r in read_table(spark, base, "shared_files").collect()}
     tables = {}
-    for f in files.collect():
+    for f in files.where("name = 'Milk_data'").collect():
         tables.setdefault((f.share, f.schema, f.name), set()).add(f.url)
-    first = min(name for name, urls in tables.items() if urls <= contents.keys())
+    bad = {tuple(r)[:3] for r in rejected.collect()}
+    first = min(name for name, urls in tables.items() if urls <= contents.keys() and name not in bad)
     assert table.count() == sum(pq.read_metadata(io.BytesIO(contents[url])).num_rows for url in tables[first])
-    with pytest.raises(ValueError, match="no usable query response"):
-        sharing.load_delivered_table(spark, base, name="no such table")
+    assert table.columns == ["animal_id", "milked_at", "milk_kg", "fat_pct", "protein_pct", "lactose_pct", "remarks"]
+    assert sharing.load_table_by_name(spark, base, *first, columns="sequence long, milk_kg double, extra int").columns == ["milk_kg", "extra"]
+    assert sharing.load_table_by_name(spark, base, name="no such table").count() == 0
+    with pytest.raises(ValueError, match="no query response"):
+        sharing.load_table_by_name(spark, base, "a", "b", "no such table")
+    name = rejected.orderBy("share", "schema", "name").first()
+    with pytest.raises(ValueError, match=name.reason):
+        sharing.load_table_by_name(spark, base, *name[:3])
 
 
 def test_pages_of_one_large_shard_are_in_order_and_spread(spark):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from herdbook.plans import intake, publish, sharing
 from herdbook.sinks import xlsx
 from herdbook.sinks.files import FileSpec, begin_output, export_files
+from herdbook.sinks.versions import published_folder
 from herdbook.sources.workbooks import read_workbooks
 from herdbook.streaming import jobs
 from tests.conftest import data_root
@@ -80,8 +81,8 @@ def test_publish_rerun_replaces_output_and_checks_stems(spark):
     small = spark.read.parquet(f"{b}/animals.parquet").limit(3).withColumn("extra", F.lit(1))
     summary = publish.publish_tables(spark, [publish.Publication("study", "sheets", "animals", small)], out).collect()
     assert summary[0].n_rows == 3 and summary[0].n_cols == 6
-    assert sorted(os.listdir(out)) == sorted(
-        [f for f in os.listdir(out) if f.startswith("part-") or f.startswith(".") or f == "_SUCCESS"] + ["study__sheets__animals"])
+    files = os.listdir(published_folder(spark, out))
+    assert sorted(f for f in files if not f.startswith(("part-", ".", "_SUCCESS"))) == ["study__sheets__animals", "tables"]
     a = publish.Publication("s", "x", "a b", small)
     c = publish.Publication("s", "x", "a_b", small)
     with pytest.raises(ValueError, match="collision"):

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from herdbook.plans import lookups, readings, yields
+from herdbook.plans import lookups, publish, readings, yields
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
@@ -16,6 +16,9 @@ CASES = [
     (readings.table_shapes, readings.TABLE_SHAPES_SQL),
     (readings.duplicate_sheet_rows, readings.DUPLICATE_SHEET_ROWS_SQL),
     (readings.workbook_row_counts, readings.WORKBOOK_ROW_COUNTS_SQL),
+    (readings.suspect_measurements, readings.SUSPECT_MEASUREMENTS_SQL),
+    (lookups.match_reading_animals, lookups.MATCH_READING_ANIMALS_SQL),
+    (publish.export_in_sequence_order, publish.EXPORT_IN_SEQUENCE_ORDER_SQL),
     (lookups.clean_breed_codes, lookups.CLEAN_BREED_CODES_SQL),
     (lookups.resolve_breeds, lookups.RESOLVE_BREEDS_SQL),
     (lookups.breed_ambiguities, lookups.BREED_AMBIGUITIES_SQL),

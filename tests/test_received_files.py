@@ -16,6 +16,7 @@ from herdbook.functions.sheets import EXPECTED_SHEETS
 from herdbook.operators import workbook_sheets
 from herdbook.plans import shared_catalog, workbook_intake
 from herdbook.sinks import xlsx
+from herdbook.sinks.versions import published_folder
 from herdbook.sources.parquet import read_table
 from tests.conftest import data_root
 
@@ -110,6 +111,7 @@ def test_published_tables_hold_the_rows_of_their_files(spark):
                 urls[r.share, r.schema, r.name][url] = None
     published = [r for r in report if r.status == "published"]
     assert len(published) > 3
+    out = published_folder(spark, out)
     for r in published:
         parts = [pq.read_table(io.BytesIO(contents[url])) for url in urls[r.share, r.schema, r.name]]
         columns = {c for p in parts for c in p.column_names} - LINEAGE
@@ -150,6 +152,6 @@ def test_bad_tables_do_not_stop_the_others(spark):
     }
     assert loaded["s__t__good"].count() == 60 and not os.path.exists(out)
     shared_catalog.publish_catalog(*shared, out, formats=["html"])
-    assert os.listdir(f"{out}/s__t__good") == ["html"]
+    assert os.listdir(f"{published_folder(spark, out)}/s__t__good") == ["html"]
     with pytest.raises(ValueError, match="no tables"):
         shared_catalog.publish_catalog(*_shared(spark, [], [("x", "{}")], [("u", b"")]), out)
