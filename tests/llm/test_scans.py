@@ -1,8 +1,12 @@
 """Scans of single texts: secrets, personal data, licences, test items."""
 
+import math
 import random
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from herdbook.llm import decontamination, licences, personal_data, secrets
 from herdbook.llm.licence_templates import BSD_TERMS, GNU_NOTICE, MIT, TEMPLATES
 
@@ -87,6 +91,32 @@ def test_rare_words_that_give_one_address_away(spark):
     assert not rows[10].words and not rows[300].words and not rows[400].words
 
 
+def test_disclosed_shares_equal_a_plain_computation(spark):
+    # Names and numbers are made up for the test.
+    texts = [f"call Ostrander +1 555 010 {1000 + i} soon {i}" for i in range(30)] + [f"call again soon, Ostrander {i}" for i in range(10)]
+    texts += [f"nobody will call number {i}" for i in range(360)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.word, r.kind): r.share for r in personal_data.disclosing_words(docs, personal_data._found(docs, "doc_id", "text")).collect() if r.value is None}
+    near, word, entity, n = 30, 40, 30, 400
+    assert found["ostrander", "phone"] == pytest.approx(math.log2(near * n / (word * entity)) / math.log2(n / entity))
+    assert ("call", "phone") not in found
+
+
+def test_sanitised_texts(spark, odd_docs, no_docs):
+    # Names and addresses are made up for the test.
+    rows = [(i, f"The vet Ostrander, q{i}@farm.example, came") for i in range(40)] + [(50 + i, "The vet Ostrander came") for i in range(30)]
+    rows += [(100 + i, "The day came") for i in range(400)] + [(600, None), (None, "The vet Ostrander, q1@farm.example, came")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("_key", F.lit(1))
+    texts = personal_data.sanitised_texts(docs, broader={"vet": "ostrander", "ostrander": "person"})
+    assert texts.columns == docs.columns and texts.count() == len(rows)
+    found = {r.doc_id: r.text for r in texts.collect()}
+    assert found[3] == found[None] == "The person person, [email], came"
+    assert found[50] == "The vet Ostrander came" and found[600] is None
+    plain = {r.doc_id: r.text for r in personal_data.sanitised_texts(docs.drop("_key")).collect()}
+    assert plain[3] == "The [word] [name], [email], came"
+    assert personal_data.sanitised_texts(odd_docs).count() == odd_docs.count() and personal_data.sanitised_texts(no_docs).count() == 0
+
+
 def test_licences_in_wrapped_and_altered_texts(odd_docs, no_docs):
     matcher = licences.LicenceMatcher()
     notice = "x = 1\n# " + MIT.replace("\n", "\n# ").replace("Software", "Work", 2) + "\ny = 2"
@@ -134,12 +164,12 @@ def test_bit_parallel_distance_equals_the_table():
 def test_edited_items_are_found_within_their_budget(spark, odd_docs, no_docs):
     rng = random.Random(5)
     letters = "abcdefgh "
-    items = [decontamination.normalised("".join(rng.choices(letters, k=rng.randrange(60, 200)))) for _ in range(30)]
+    items = [decontamination.normalised("".join(rng.choices(letters, k=rng.choice([7, 14, 39, *range(60, 200)])))) for _ in range(60)]
     matcher = decontamination.ItemMatcher(list(enumerate(items)))
     for i, item in enumerate(items):
         for edits in (0, matcher.budgets[i], 3 * matcher.budgets[i]):
             text = list(item)
-            for at in rng.sample(range(len(text)), edits):
+            for at in rng.sample(range(len(text)), min(edits, len(text))):
                 text[at] = "z"
             text = decontamination.normalised("q" * rng.randrange(50) + "".join(text) + "q" * 30)
             distance = _distance(item, text)
