@@ -1,15 +1,20 @@
 """Quality scores by nearest-neighbour voting in a latent-semantic space.
 
-Texts are bags of shape terms: triples of neighbouring character kinds (letter,
-capital, digit, each common mark, ...) and words that repeat the one before.
+Texts are bags of words and word pairs, hashed to a fixed number of terms and weighted
+by document frequency.  Shape terms are added: triples of neighbouring character kinds
+(letter, capital, digit, each common mark, ...) and words that repeat the one before.
 A truncated singular value decomposition of the weighted terms of labelled
-texts gives the latent space.  The labelled vectors, whose number is bounded by
+texts gives the latent space.  Labels mark few kinds of bad texts, so good ones are
+learnt from in a spoiled form as well: with their words shuffled, as a list of
+keywords, or with their letters replaced.  The labelled vectors, whose number is bounded by
 ``sample``, go to every task; each document's cosine with all of them is
 computed exactly, block by block, and the nearest vote with their similarity.
 """
 
 from __future__ import annotations
 
+import random
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +29,9 @@ from herdbook.sources.parquet import read_table
 SAMPLE = 3000
 DIMENSIONS = 48
 NEIGHBOURS = 25
+
+# Neighbours vote with this power of their cosine.
+VOTE_POWER = 24
 ACCEPTED = 0.7
 BLOCK = 256
 
@@ -31,7 +39,20 @@ BLOCK = 256
 # alphabets share one more.
 MARKS = (" ", "\n\r\t\v\f", ".", ",", "!?", "*", "#", "$%&", "|", "<>{}[]()/\\", "'\"`", ":;-_=+")
 KINDS = len(MARKS) + 5
-TERMS = KINDS**3 + 2
+
+# Terms for shapes, and for hashed words and as many for pairs of them.
+SHAPES = KINDS**3 + 2
+WORDS = 1 << 10
+TERMS = SHAPES + 2 * WORDS
+
+# Weight of the word terms beside that of the shapes.
+WORD_WEIGHT = np.float32(0.6)
+
+# One in two good texts of so many words is learnt from in spoiled form too.  In
+# shorter ones the order of words shows little, and more of them would outvote good
+# neighbours.
+SPOILED_WORDS = 80
+SPOILED_ONE_IN = 2
 
 
 def _kinds() -> np.ndarray:
@@ -47,24 +68,58 @@ def _kinds() -> np.ndarray:
 BYTE_KINDS = _kinds()
 
 
-def shape_terms(texts: pa.Array) -> np.ndarray:
+LETTERS = (BYTE_KINDS == KINDS - 2) | (BYTE_KINDS == KINDS - 3) | (BYTE_KINDS == KINDS - 4)
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+PAIR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _letter_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = LETTERS[data]
+    turns = np.flatnonzero(inside[1:] != inside[:-1])
+    return turns[::2], turns[1::2]
+
+
+def text_terms(texts: pa.Array) -> np.ndarray:
     """The share of each term in each text, as its square root; empty texts
-    have none.  The last two terms split words into new and repeated ones."""
+    have none.  The last two shape terms split words into new and repeated ones."""
     data, offsets = utf8_buffer(texts)
     out = np.zeros((len(texts), TERMS), np.float32)
     for i in range(len(texts)):
         own = data[offsets[i] : offsets[i + 1]]
         kinds = BYTE_KINDS[own]
         if len(kinds) > 2:
-            counts = np.bincount((kinds[:-2] * KINDS + kinds[1:-1]) * KINDS + kinds[2:], minlength=TERMS - 2)
-            out[i, :-2] = counts / (len(kinds) - 2)
+            counts = np.bincount((kinds[:-2] * KINDS + kinds[1:-1]) * KINDS + kinds[2:], minlength=SHAPES - 2)
+            out[i, : SHAPES - 2] = counts / (len(kinds) - 2)
         words = word_hashes(own, *word_bounds(own))
         if len(words) > 1:
             repeated = np.mean(words[1:] == words[:-1])
-            out[i, -2:] = 1 - repeated, repeated
+            out[i, SHAPES - 2 : SHAPES] = 1 - repeated, repeated
+        words = word_hashes(LOWER[own], *_letter_runs(own))
+        if len(words):
+            out[i, SHAPES : SHAPES + WORDS] = np.bincount((words >> np.uint64(40)).astype(np.int64) % WORDS, minlength=WORDS) / len(words)
+            pairs = (words[:-1] * PAIR + words[1:]) * PAIR >> np.uint64(40)
+            out[i, SHAPES + WORDS :] = np.bincount(pairs.astype(np.int64) % WORDS, minlength=WORDS) / len(words)
+    out[:, SHAPES:] *= WORD_WEIGHT**2
     return np.sqrt(out)
 
 
+def spoiled(text: str, seed: int) -> str:
+    """A good text made bad in one of three ways: its words shuffled, each of them once as
+    a list of keywords, or its letters replaced by others."""
+    rng = random.Random(seed)
+    words = text.split()
+    if seed % 3 == 0:
+        rng.shuffle(words)
+        return " ".join(words)
+    if seed % 3 == 1:
+        keys = sorted({word.strip(".,;:!?").lower() for word in words} - {""})
+        rng.shuffle(keys)
+        return rng.choice([", ", " ", "; "]).join(keys)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    return "".join(rng.choice(letters) if c.islower() else c for c in text)
+
+
 class NeighbourModel(NamedTuple):
     """Term weights, the projection into latent space, and the labelled
     vectors with their labels."""
@@ -86,10 +141,10 @@ class NeighbourModel(NamedTuple):
             return np.full(len(texts), 0.5)
         mean, out = self.labels.mean(), []
         for i in range(0, len(texts), BLOCK):
-            cosines = self.latent(shape_terms(texts[i : i + BLOCK])) @ self.vectors.T
+            cosines = self.latent(text_terms(texts[i : i + BLOCK])) @ self.vectors.T
             k = min(NEIGHBOURS, cosines.shape[1])
             near = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-            votes = np.clip(np.take_along_axis(cosines, near, axis=1), 0, 1).astype(float) ** 8
+            votes = np.clip(np.take_along_axis(cosines, near, axis=1), 0, 1).astype(float) ** VOTE_POWER
             total = votes.sum(axis=1)
             out.append(np.where(total > 1e-9, (votes * self.labels[near]).sum(axis=1) / np.maximum(total, 1e-9), mean))
         return np.clip(np.concatenate(out), 0, 1) if out else np.zeros(0)
@@ -116,19 +171,41 @@ def held_out(doc_id: Column) -> Column:
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int = SAMPLE) -> NeighbourModel:
     """Learns ``label`` (0 or 1) from at most ``sample`` labelled rows of
-    ``docs``, an even draw by the hash of their id."""
+    ``docs``, an even draw by the hash of their id, and from spoiled forms of
+    some good ones among them."""
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     drawn = known.select(F.col("doc_id").alias("of"), F.col(label).alias("label")).orderBy(F.xxhash64("of"), "of", "label").limit(sample)
 
-    @F.arrow_udf("binary")
-    def terms(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in shape_terms(texts).astype(np.float16)], pa.binary())
+    @F.arrow_udf("array<binary>")
+    def terms(texts: pa.Array, labels: pa.Array) -> pa.Array:
+        rows = []
+        for text, label in zip(texts.to_pylist(), labels.to_pylist()):
+            forms = [text]
+            if text and label == 1 and len(text.split()) >= SPOILED_WORDS:
+                seed, turn = divmod(zlib.crc32(text.encode("utf-8", "surrogatepass")), SPOILED_ONE_IN)
+                forms += [spoiled(text, seed)] if turn == 0 else []
+            rows.append([_packed(row) for row in text_terms(pa.array(forms, pa.string()))])
+        return pa.array(rows, pa.list_(pa.binary()))
 
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("of"))
-    rows = texts.select("of", "label", terms("text").alias("terms")).collect()
+    rows = texts.select("of", "label", terms("text", F.col("label").cast("int")).alias("terms")).collect()
     rows.sort(key=lambda row: (row["of"], row["label"], row["terms"]))
-    found = np.frombuffer(b"".join(row["terms"] for row in rows), np.float16).reshape(len(rows), TERMS)
-    return fit(found.astype(np.float32), np.array([float(row["label"]) for row in rows]))
+    found = [(form, 0.0 if i else float(row["label"])) for row in rows for i, form in enumerate(row["terms"])]
+    return fit(_unpacked([form for form, _ in found]), np.array([label for _, label in found]))
+
+
+def _packed(terms: np.ndarray) -> bytes:
+    """The terms that a text has, and their shares."""
+    at = np.flatnonzero(terms)
+    return at.astype("<u2").tobytes() + terms[at].astype("<f2").tobytes()
+
+
+def _unpacked(rows: list[bytes]) -> np.ndarray:
+    out = np.zeros((len(rows), TERMS), np.float32)
+    for terms, row in zip(out, rows):
+        half = len(row) // 2
+        terms[np.frombuffer(row[:half], "<u2")] = np.frombuffer(row[half:], "<f2")
+    return out
 
 
 def quality_score(model: NeighbourModel, text: Column) -> Column:

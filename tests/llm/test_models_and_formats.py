@@ -5,6 +5,8 @@ import hashlib
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -12,6 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from herdbook.llm import bpe, classifier, warc
 from herdbook.sources.parquet import read_table
+from tests.conftest import data_root
 
 
 def test_quality_of_held_out_documents(spark, sf001, odd_docs, no_docs):
@@ -25,6 +28,37 @@ def test_quality_of_held_out_documents(spark, sf001, odd_docs, no_docs):
     assert {r.score for r in classifier.score_quality(odd_docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_spoiled_good_texts_are_rejected(spark):
+    base = os.path.join(data_root(), "sf0.1")
+    docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
+    good = docs.where(classifier.held_out(F.col("doc_id"))).join(labels.where("quality = 1"), "doc_id").where("length(text) > 600")
+    texts = [row.text for row in good.orderBy("doc_id").limit(120).collect()]
+    model = classifier.train(docs, labels)
+    rng = random.Random(8)
+
+    def accepted(change):
+        return sum(score >= classifier.ACCEPTED for score in model.scores(pa.array(map(change, texts)))) / len(texts)
+
+    assert accepted(str) > 0.97
+    assert accepted(lambda text: " ".join(rng.sample(text.split(), len(text.split())))) < 0.15
+    assert accepted(lambda text: ", ".join(rng.choice(text.split()).strip(".,") for _ in text.split())) < 0.15
+    assert accepted(lambda text: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=len(word))) for word in text.split())) < 0.15
+
+
+def test_neighbours_equal_a_plain_search():
+    rng = np.random.default_rng(5)
+    terms = rng.random((60, classifier.TERMS)).astype(np.float32) ** 8
+    labels = (np.arange(60) % 3 > 0).astype(float)
+    model = classifier.fit(terms, labels, 8)
+    texts = ["one two three", "ONE, two! 3", "x " * 50, ""]
+    for text, score in zip(texts, model.scores(pa.array(texts))):
+        own = model.latent(classifier.text_terms(pa.array([text])))[0].astype(float)
+        near = sorted(((float(np.dot(own, v)), label) for v, label in zip(model.vectors, labels)), reverse=True)[: classifier.NEIGHBOURS]
+        votes = [(max(c, 0) ** classifier.VOTE_POWER, label) for c, label in near]
+        total = sum(v for v, _ in votes)
+        assert score == pytest.approx(sum(v * label for v, label in votes) / total if total > 1e-9 else labels.mean(), abs=1e-3)
+
+
 def test_ids_and_texts_equal_those_of_the_library(odd_docs, no_docs):
     path = bpe.vocabulary_path()
     codec, library = bpe.codec(path), Tokenizer.from_file(path)
