@@ -162,6 +162,12 @@ def _pack_marks(ids: np.ndarray, places: np.ndarray, slices: int) -> list[tuple[
     return rows
 
 
+def _unpack_marks(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    data = np.frombuffer(packed, np.uint8)
+    n = len(data) // 12
+    return np.cumsum(_from_planes(data[: 8 * n], "<i8")), _from_planes(data[8 * n :], "<u4")
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array]]:
     """Ids and texts in chunks of about CHUNK_BYTES, by id."""
     for batch in batches:
@@ -176,8 +182,9 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.
 
 
 def _bucket_rows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Per chunk, the packed windows of each bucket and, as one row that is
-    ``marked``, those that repeat an earlier one of the chunk."""
+    """Per chunk, the packed windows of each bucket and, in rows that are ``marked``,
+    those that repeat an earlier one of the chunk.  These need no counting any more and
+    are spread by their documents, however often one passage stands."""
     for ids, texts in _chunks(batches):
         hashes, text, places = window_hashes(texts, window)
         if not len(hashes):
@@ -185,7 +192,7 @@ def _bucket_rows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -
         windows = (ids[text], places, hashes)
         later = later_occurrences(*windows)
         bucket = (hashes >> np.uint64(40)).astype(np.int64) % buckets
-        rows = [(int(bucket[0]), True, _pack(*(part[later] for part in windows)))] if later.any() else []
+        rows = [(part, True, packed) for part, packed in _pack_marks(ids[text][later], places[later], buckets)]
         left = np.flatnonzero(~later)
         left = left[np.argsort(bucket[left], kind="stable")]
         cuts = np.searchsorted(bucket[left], np.arange(buckets + 1))
@@ -213,7 +220,7 @@ def _marked_rows(batches: Iterator[pa.RecordBatch], slices: int) -> Iterator[pa.
         return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.binary()))], ["slice", "packed"])
 
     for _, rows in _by_key(batches):
-        marks += [_unpack(data)[:2] for _, marked, data in rows if marked]
+        marks += [_unpack_marks(data) for _, marked, data in rows if marked]
         found = [_unpack(data) for _, marked, data in rows if not marked]
         if found:
             windows = [np.concatenate(part) for part in zip(*found)]
@@ -228,9 +235,7 @@ def _marked_rows(batches: Iterator[pa.RecordBatch], slices: int) -> Iterator[pa.
 def _document_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``id`` and ``places`` of rows that come slice by slice."""
     for _, rows in _by_key(batches):
-        parts = [np.frombuffer(data, np.uint8) for _, data in rows]
-        ids = np.concatenate([np.cumsum(_from_planes(data[: len(data) // 12 * 8], "<i8")) for data in parts])
-        places = np.concatenate([_from_planes(data[len(data) // 12 * 8 :], "<u4") for data in parts])
+        ids, places = (np.concatenate(part) for part in zip(*(_unpack_marks(data) for _, data in rows)))
         order = np.argsort(ids, kind="stable")
         own, first = np.unique(ids[order], return_index=True)
         lists = pa.ListArray.from_arrays(pa.array([*first, len(ids)], pa.int32()), pa.array(places[order].astype(np.int32)))

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from herdbook.llm import exact_dedup, simhash, substring_dedup
 from herdbook.llm.components import connected_components
@@ -111,3 +112,11 @@ def test_very_long_words_have_hashes_of_their_own():
     data = np.frombuffer(b"x " + long + b" y " + long + b"b x", np.uint8)
     hashes = substring_dedup.word_hashes(data, *substring_dedup.word_bounds(data))
     assert len(set(hashes.tolist())) == 4 and hashes[0] == hashes[-1]
+
+
+def test_a_common_opening_is_spread_over_buckets():
+    opening = " ".join(f"w{i}" for i in range(40))
+    batch = pa.record_batch({"id": range(400), "text": [f"{opening} own{i}" for i in range(400)]})
+    rows = [row for out in substring_dedup._bucket_rows(iter([batch]), 20, 50) for row in out.to_pylist()]
+    sizes = [len(row["packed"]) for row in rows if row["marked"]]
+    assert len({row["bucket"] for row in rows if row["marked"]}) == 50 and max(sizes) < 4 * sum(sizes) / 50
