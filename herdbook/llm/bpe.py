@@ -130,15 +130,18 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 
 def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``ids`` (the token ids as an array) of every row; a null or
-    empty text has none.  Each executor reads the vocabulary file at ``path``."""
+    """``id``, ``ids`` (the token ids as an array) and ``decoded_sha256`` (of the text
+    decoded from them) of every row; a null or empty text has no ids.  Each executor
+    reads the vocabulary file at ``path``."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, decoded_sha256 string")
     def encode(texts: pa.Array) -> pa.Array:
         own = codec(path)
-        return pa.array([own.encode(t.as_py() or "").astype(np.int32) for t in texts], pa.list_(pa.int32()))
+        ids = [own.encode(t.as_py() or "") for t in texts]
+        columns = [pa.array([row.astype(np.int32) for row in ids], pa.list_(pa.int32())), pa.array([sha256_hex(own.decode(row)) for row in ids], pa.string())]
+        return pa.StructArray.from_arrays(columns, ["ids", "decoded_sha256"])
 
-    return docs.select(id_col, encode(F.col(text_col)).alias("ids"))
+    return docs.select(id_col, encode(F.col(text_col)).alias("tokens")).select(id_col, "tokens.*")
 
 
 def round_trip(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -27,7 +27,8 @@ from herdbook.sources.parquet import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 
-# Characters on either side of an entity that count as close by.
+# Characters on either side of an entity that count as close by, unless the caller
+# gives another number.
 CONTEXT_CHARS = 60
 
 # Chance that any word of a corpus is judged though it stands near an entity by
@@ -92,14 +93,14 @@ def entity_value(kind: str, written: str) -> int:
     return int.from_bytes(hashlib.blake2b(f"{kind}:{plain}".encode(), digest_size=8).digest(), "big", signed=True)
 
 
-def context_words(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, str, int, int, int]]:
+def context_words(text: str, spans: list[tuple[str, int, int]], context: int = CONTEXT_CHARS) -> list[tuple[str, str, int, int, int]]:
     """Whole words close to an entity and outside all of them, with its kind and
     value."""
     taken = [(a, b) for _, a, b in spans]
     found = set()
     for kind, a, b in spans:
         value = entity_value(kind, text[a:b])
-        for start, end in ((max(0, a - CONTEXT_CHARS), a), (b, min(len(text), b + CONTEXT_CHARS))):
+        for start, end in ((max(0, a - context), a), (b, min(len(text), b + context))):
             for m in WORD.finditer(text, start, end):
                 whole = not (m.start() and text[m.start() - 1].isalpha()) and not text[m.end() : m.end() + 1].isalpha()
                 if whole and not any(m.start() < y and x < m.end() for x, y in taken):
@@ -107,7 +108,7 @@ def context_words(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[st
     return sorted(found, key=lambda w: (w[3], w[1], w[2]))
 
 
-def _found(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _found(docs: DataFrame, id_col: str, text_col: str, context: int = CONTEXT_CHARS) -> DataFrame:
     """Entities and their context words in every document."""
 
     @F.arrow_udf("spans array<struct<kind:string,start:int,end:int>>, words array<struct<word:string,kind:string,value:long,start:int,end:int>>")
@@ -117,7 +118,7 @@ def _found(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             text = text.as_py() or ""
             own = entity_spans(text)
             spans.append([{"kind": k, "start": a, "end": b} for k, a, b in own])
-            words.append([{"word": w, "kind": k, "value": v, "start": a, "end": b} for w, k, v, a, b in context_words(text, own)])
+            words.append([{"word": w, "kind": k, "value": v, "start": a, "end": b} for w, k, v, a, b in context_words(text, own, context)])
         place = [("start", pa.int32()), ("end", pa.int32())]
         kinds = [pa.struct([("kind", pa.string()), *place]), pa.struct([("word", pa.string()), ("kind", pa.string()), ("value", pa.int64()), *place])]
         return pa.StructArray.from_arrays([pa.array(c, pa.list_(k)) for c, k in zip((spans, words), kinds)], ["spans", "words"])
@@ -172,17 +173,10 @@ def disclosing_words(docs: DataFrame, found: DataFrame, text_col: str = "text")
     return counted.where(F.col("n_entity") < n["n_docs"]).select("word", "kind", "value", (mutual / information).alias("share"))
 
 
-def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: id, ``entities`` (kind, start, end) and ``words``:
-    the disclosing words near them (word, start, end, and ``action``,
-    ``generalise`` or ``remove``).
-
-    Positions are code points.  Null texts hold nothing.  All rows count for the
-    statistics, repeated ones and those without an id too.  Other columns are
-    ignored.
-    """
+def _judged(docs: DataFrame, id_col: str, text_col: str, context: int) -> DataFrame:
+    """``id``, ``text_hash``, ``entities`` and ``words`` of every document."""
     ensure_checkpoint_dir(docs.sparkSession)
-    found = _found(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    found = _found(docs, id_col, text_col, context).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     judged = disclosing_words(docs, found, text_col).where(F.col("share") >= GENERALISE)
     judged = judged.select(F.col("word").alias("of"), F.col("kind").alias("of_kind"), F.col("value").alias("of_value"), "share")
     words = found.select("row", F.explode("words").alias("w")).select("row", "w.*")
@@ -191,16 +185,43 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     told = words.join(judged, same).groupBy("row", "start", "end", "word").agg(action.alias("action"))
     told = told.groupBy(F.col("row").alias("in_row")).agg(F.array_sort(F.collect_list(F.struct("start", "end", "word", "action"))).alias("told"))
     return found.join(told, F.col("row") == F.col("in_row"), "left").select(
-        F.col("id").alias(id_col), F.col("spans").alias("entities"), F.coalesce("told", F.expr("array()")).alias("words")
+        "id", "text_hash", F.col("spans").alias("entities"), F.coalesce("told", F.expr("array()")).alias("words")
     )
 
 
-def sanitised_text(text: str | None, entities: list, words: list) -> str:
-    """The text with entities replaced by their kind, disclosing words by
-    ``[word]`` or by nothing."""
+def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", context: int = CONTEXT_CHARS) -> DataFrame:
+    """One row per document: id, ``entities`` (kind, start, end) and ``words``:
+    the disclosing words near them (word, start, end, and ``action``,
+    ``generalise`` or ``remove``).
+
+    Words up to ``context`` characters from an entity are judged.  Positions are code
+    points.  Null texts hold nothing.  All rows count for the statistics, repeated ones
+    and those without an id too.  Other columns are ignored.
+    """
+    return _judged(docs, id_col, text_col, context).select(F.col("id").alias(id_col), "entities", "words")
+
+
+def broader_term(word: str, broader: dict[str, str], disclosing: set[str]) -> str:
+    """What a word is generalised to: the next broader term, and on from there past terms
+    that disclose as much; without one, what its spelling tells."""
+    term, seen = word.lower(), set()
+    while term in broader and term not in seen:
+        seen.add(term)
+        term = broader[term]
+        if term not in disclosing:
+            return term
+    return "[name]" if word[:1].isupper() else "[word]"
+
+
+def sanitised_text(text: str | None, entities: list, words: list, broader: dict[str, str] | None = None) -> str:
+    """The text with entities replaced by their kind, disclosing words by a broader term
+    (see :func:`broader_term`) or by nothing."""
     text, out, end = text or "", [], 0
+    disclosing = {w["word"] for w in words}
     marks = [(e["start"], e["end"], f"[{e['kind']}]") for e in entities]
-    marks += [(w["start"], w["end"], "[word]" if w["action"] == "generalise" else "") for w in words]
+    for w in words:
+        term = broader_term(text[w["start"] : w["end"]], broader or {}, disclosing) if w["action"] == "generalise" else ""
+        marks.append((w["start"], w["end"], term))
     for start, stop, mark in sorted(marks):
         if start >= end:
             out += [text[end:start], mark]
@@ -208,6 +229,30 @@ def sanitised_text(text: str | None, entities: list, words: list) -> str:
     return "".join([*out, text[end:]])
 
 
+def sanitised_texts(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", context: int = CONTEXT_CHARS, broader: dict[str, str] | None = None
+) -> DataFrame:
+    """``docs`` with its texts sanitised; all rows and other columns stay.
+
+    ``broader`` maps lower-case words to more general terms and goes to every task.  A
+    null text stays null.  Only documents with personal data are rewritten; rows find
+    what is known of them by their id and text.
+    """
+
+    @F.arrow_udf("string")
+    def rewrite(texts: pa.Array, entities: pa.Array, words: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), entities.to_pylist(), words.to_pylist())
+        return pa.array([sanitised_text(text, own, told, broader) if own else text for text, own, told in rows], pa.string())
+
+    known = _judged(docs, id_col, text_col, context).where(F.size("entities") > 0).dropDuplicates(["id", "text_hash"])
+    known = known.select(F.struct("id", "text_hash").alias("_of"), F.struct("entities", "words").alias("_found"))
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), key.alias("_key"))
+    joined = rows.join(known, F.col("_key").eqNullSafe(F.col("_of")), "left")
+    new = rewrite(F.col("_row").getField(text_col), F.col("_found.entities"), F.col("_found.words"))
+    return joined.select(*[new.alias(c) if c == text_col else F.col("_row").getField(c).alias(c) for c in docs.columns])
+
+
 def _count(values: Column, value: str) -> Column:
     return F.size(F.filter(values, lambda v: v == value)).cast("long")
 
