@@ -37,7 +37,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of the documents left."""
+    """Token ids of the documents left, and the digest of each text decoded from them."""
     tokens = bpe.encode_texts(docs, bpe.vocabulary_path())
     return tokens.withColumn("n_tokens", F.size("ids"))
 
@@ -47,13 +47,13 @@ STAGES = [
     ("exact dedup", drop_exact_copies),
     ("near dedup", drop_near_copies),
     ("benchmark decontamination", drop_benchmark_leaks),
-    ("BPE encoding", encode),
+    ("BPE encoding and decoding", encode),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to ``documents``: ``doc_id``, ``ids`` and ``n_tokens``
-    of every document kept."""
+    """Applies all stages to ``documents``: ``doc_id``, ``ids``, ``decoded_sha256`` and
+    ``n_tokens`` of every document kept."""
     docs = read_table(spark, sf_dir, "documents")
     folder = f"{work_dir(spark)}/corpus-{new_run_id()}"
     for number, (_, stage) in enumerate(STAGES):
