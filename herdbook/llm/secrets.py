@@ -135,7 +135,7 @@ class SecretScanner:
         classes, n = np.zeros(256, np.int32), len(used) + 1
         for i, byte in enumerate(used, 1):
             classes[byte] = i
-            classes[ord(chr(byte).upper())] = i
+            classes[bytes([byte]).upper()[0]] = i
         numbers = np.zeros(n**3, np.uint16)
         for i, (a, b, c) in enumerate(self.trigrams, 1):
             numbers[(classes[a] * n + classes[b]) * n + classes[c]] = i

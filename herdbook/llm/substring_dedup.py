@@ -30,9 +30,11 @@ WINDOW = 20
 # A chunk ends with the document that fills so many bytes of text.
 CHUNK_BYTES = 5 << 20
 
-# Buckets: so many at least, and one more for each so many bytes of text.
+# Buckets: so many at least, and one more for each so many bytes of text.  A task takes
+# a few, so tasks grow in number with the text, not in size.
 MIN_BUCKETS = 256
 BUCKET_BYTES = 8 << 20
+TASK_BUCKETS = 4
 
 # Marked windows that a task gathers before it hands them on.
 MARKS = 1 << 21
@@ -250,9 +252,10 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, window: int =
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = MIN_BUCKETS + size // BUCKET_BYTES
     packed = texts.mapInArrow(lambda rows: _bucket_rows(rows, window, buckets), "bucket long, marked boolean, packed binary")
-    by_bucket = packed.repartition("bucket").sortWithinPartitions("bucket")
+    tasks = buckets // TASK_BUCKETS
+    by_bucket = packed.repartition(tasks, "bucket").sortWithinPartitions("bucket")
     marks = by_bucket.mapInArrow(lambda rows: _marked_rows(rows, buckets), "slice long, packed binary")
-    by_slice = marks.repartition("slice").sortWithinPartitions("slice")
+    by_slice = marks.repartition(tasks, "slice").sortWithinPartitions("slice")
     return by_slice.mapInArrow(_document_rows, "id long, places array<int>")
 
 

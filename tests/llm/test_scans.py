@@ -4,6 +4,7 @@ import math
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,12 @@ def test_trigram_queries_name_what_every_match_contains():
     assert set(clause) == {frozenset({b"tok", b"oke", b"ken"}), frozenset({b"key"})}
 
 
+def test_rules_may_hold_letters_beyond_ascii():
+    # The credential is made up for the test.
+    scanner = secrets.SecretScanner([secrets.Rule("unit", "µkey=[a-zß]{8,}")])
+    assert [found.tolist() for found in scanner.candidates(pa.array(["no", "µkey=abcdefghß"]))] == [[1]]
+
+
 def test_secrets_equal_a_plain_search(spark):
     rng = random.Random(2)
     parts = ["token", "API_key", "secret", "passwd", '"', "'", " ", ":", "=", "abcdefgh", "AKIA", "Z9", "0a" * 16, "é", "\n", "ghp_" + "a" * 36]
@@ -30,8 +37,6 @@ def test_secrets_equal_a_plain_search(spark):
         spans += [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
         return [(kind, a, b) for a, _, kind, b in sorted(spans)]
 
-    import pyarrow as pa
-
     found = secrets.SecretScanner(secrets.BASE_RULES).scan(pa.array(texts))
     assert found == [plain(t) for t in texts]
     assert sum(map(len, found)) > 500
