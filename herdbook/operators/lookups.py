@@ -52,7 +52,7 @@ def resolve_breed(df: DataFrame, column: str, breeds: DataFrame) -> DataFrame:
     """Add ``status`` (matched, ambiguous, unknown), ``breed_name`` and
     ``candidates`` for the raw breed in ``column``.  Case, accents and padding
     do not matter; the row count never changes."""
-    keys = F.broadcast(breed_keys(breeds).withColumnRenamed("key", "_key"))
+    keys = breed_keys(breeds).withColumnRenamed("key", "_key")
     j = df.withColumn("_folded", fold_text(column)).join(keys, F.col("_folded") == F.col("_key"), "left")
     n = F.coalesce(F.size("candidates"), F.lit(0))
     cands = F.coalesce(F.col("candidates"), F.array().cast("array<string>"))

@@ -104,8 +104,8 @@ def orphan_gas_readings(readings: DataFrame, animals: DataFrame) -> DataFrame:
 
 def unknown_units(readings: DataFrame, units: DataFrame) -> DataFrame:
     """Readings from units missing from the device registry (or NULL), per
-    unit.  The registry is a fixed lookup and is broadcast."""
-    reg = F.broadcast(units.select("unit_id").distinct())
+    unit."""
+    reg = units.select("unit_id").distinct()
     r = readings.select("unit_id", "workbook_id", "start_time", "sequence").join(reg, "unit_id", "left_anti")
     return r.groupBy("unit_id").agg(
         F.count_distinct("sequence").alias("n_rows"),

@@ -85,7 +85,8 @@ def _is_text(line, path: str):
 
 def _is_object(line):
     """Whether a line is one JSON object and nothing else: as the content of an
-    array it must parse and be the only element."""
+    array it must parse and be the only element.  An object that gives a key twice
+    doesn't parse, as it leaves open which value holds."""
     listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
     alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
     return alone & F.json_object_keys(line).isNotNull()

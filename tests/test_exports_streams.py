@@ -3,6 +3,7 @@ import glob
 import io
 import os
 import tempfile
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,15 @@ def test_xlsx_cells_round_trip():
     assert b'<c r="B2" t="inlineStr">' in __import__("zipfile").ZipFile(io.BytesIO(data)).read("xl/worksheets/sheet1.xml")
 
 
+def test_dates_are_read_in_the_date_system_of_the_workbook():
+    buffer, other = io.BytesIO(), io.BytesIO()
+    xlsx.write_rows(buffer, ["d"], [(dt.date(2020, 2, 29),)])
+    with zipfile.ZipFile(buffer) as book, zipfile.ZipFile(other, "w") as changed:
+        for name in book.namelist():
+            changed.writestr(name, book.read(name).replace(b"<sheets>", b'<workbookPr date1904="1"/><sheets>'))
+    assert [cells[0][:10] for _, _, cells in xlsx.read_sheets(other.getvalue())] == ["d", "2024-03-01"]
+
+
 def test_xlsx_refuses_long_cells():
     with pytest.raises(ValueError, match="32767"):
         xlsx.write_rows(io.BytesIO(), ["s"], [("x" * 32_768,)])
