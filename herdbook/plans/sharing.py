@@ -162,7 +162,7 @@ MILK_COLUMNS = (
 
 def load_table_by_name(
     spark: SparkSession, base_dir: str, share: str | None = None, schema: str | None = None, name: str = "Milk_data",
-    columns: str = MILK_COLUMNS,
+    columns: str | None = MILK_COLUMNS,
 ) -> DataFrame:
     """Load one shared table straight from its saved query response and the data files
     delivered with it, without listing or export.
@@ -171,9 +171,9 @@ def load_table_by_name(
     is taken that has data files and all of them readable, or no rows come back.  A
     table that is named in full has to have a response, and no rejected one or
     unreadable file; without data files it is empty.  The result has the ``columns``
-    asked for, NULL where a file lacks one; lineage columns are never among them."""
-    wanted = StructType.fromDDL(columns)
-    wanted = StructType([field for field in wanted if field.name not in clean.lineage_columns(wanted.names)])
+    asked for, NULL where a file lacks one, or with None all columns of its files;
+    lineage columns are never among them."""
+    wanted = StructType.fromDDL(columns) if columns else None
     responses = _t(spark, base_dir, "query_responses").where(F.col("name") == name)
     for part, value in (("share", share), ("schema", schema)):
         responses = responses.where(F.col(part) == value) if value is not None else responses
@@ -193,7 +193,22 @@ def load_table_by_name(
         missing = [url for part in t.files or () for url in part.missing]
         if t.reason or missing:
             raise ValueError(f"{share}.{schema}.{name} can't be loaded: {t.reason or f'{len(missing)} data files are unreadable, e.g. {missing[0]}'}")
-    return sharing.scan_layouts(spark, [(part.layout, part.paths) for t in found for part in t.files or ()], wanted)
+    return clean.drop_lineage(sharing.scan_layouts(spark, [(part.layout, part.paths) for t in found for part in t.files or ()], wanted))
+
+
+def load_listed_table(spark: SparkSession, base_dir: str, stem: str | None = None) -> DataFrame:
+    """One table of the saved listings, chosen by export stem, ready for analysis; the first
+    listed one without a stem.  Only its own files are read.  An unknown stem is an error
+    that names the listed ones, and so is a stem of several tables."""
+    listed = cat.export_stems(list_shared_tables(spark, base_dir)).select("position", "share", "schema", "name", "stem")
+    fitting = listed.where(F.col("stem") == stem) if stem is not None else listed.orderBy("position").limit(1)
+    found = fitting.select("share", "schema", "name").distinct().collect()
+    if not found:
+        known = [row.stem for row in listed.select("stem").distinct().orderBy("stem").collect()]
+        raise KeyError(f"no listed table with stem {stem!r}; listed stems: {', '.join(known) or 'none'}")
+    if len(found) > 1:
+        raise ValueError(f"{len(found)} listed tables have the stem {stem!r}")
+    return clean.clean_table(load_table_by_name(spark, base_dir, *found[0], columns=None))
 
 
 # --- loading and cleaning -----------------------------------------------------

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from herdbook.operators import yields
 from herdbook.operators.changes import row_changes
-from herdbook.plans import combined_sheets, publish, shared_catalog
+from herdbook.plans import combined_sheets, publish, shared_catalog, sharing
 from herdbook.sinks import xlsx
 from herdbook.sinks.files import FileSpec, begin_output, export_in_order
 from herdbook.sinks.versions import published_folder
@@ -193,3 +193,18 @@ def test_slopes_equal_those_with_a_constant_per_group(spark):
     double = yields.fixed_effects_slopes(rows.withColumn("c", F.col("a") * 2), "g", "y", ["a", "b", "c"]).collect()
     assert all(r.slope is None and r.std_error is None for r in double)
     assert [tuple(r)[1:] for r in yields.fixed_effects_slopes(rows.limit(0), "g", "y", ["a"]).collect()] == [(None, None, 0, 0)]
+
+
+def test_listed_tables_are_loaded_by_stem(spark, tmp_path):
+    bodies = [("b c", _body("small", "text")), ("a", _body("half")), ("x y", _body("half")), ("x_y", _body("half")), ("gone", _body("torn"))]
+    for name, table in zip(("share_listings", "query_responses", "shared_files"), _shared(spark, [name for name, _ in bodies], bodies, FILES)):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    first = sharing.load_listed_table(spark, str(tmp_path))
+    assert dict(first.dtypes) == {"kg": "string", "at": "timestamp_ntz"} and first.count() == 3
+    assert [r.kg for r in sharing.load_listed_table(spark, str(tmp_path), "s__t__a").collect()] == [0.5]
+    with pytest.raises(KeyError, match="s__t__a, s__t__b_c, s__t__gone, s__t__x_y"):
+        sharing.load_listed_table(spark, str(tmp_path), "nope")
+    with pytest.raises(ValueError, match="2 listed tables"):
+        sharing.load_listed_table(spark, str(tmp_path), "s__t__x_y")
+    with pytest.raises(ValueError, match="unreadable"):
+        sharing.load_listed_table(spark, str(tmp_path), "s__t__gone")
