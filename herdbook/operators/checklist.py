@@ -67,6 +67,14 @@ def _low2(c):
     return F.pmod(c, F.lit(4))
 
 
+def _is_final(hi):
+    return _low2(hi) <= KIND_NOT_RELEVANT
+
+
+def _saved_at(hi):
+    return F.timestamp_micros(F.shiftright(hi, 2))
+
+
 def state_columns(df: DataFrame) -> DataFrame:
     """From the ``_hi``/``_lo`` aggregates: ``last_saved_at``, ``is_final``
     and ``state``."""
@@ -78,8 +86,8 @@ def state_columns(df: DataFrame) -> DataFrame:
         .otherwise(F.lit(PENDING))
     )
     return (
-        df.withColumn("last_saved_at", F.timestamp_micros(F.expr("(_hi - pmod(_hi, 4)) div 4")))
-        .withColumn("is_final", hi_kind <= KIND_NOT_RELEVANT)
+        df.withColumn("last_saved_at", _saved_at(F.col("_hi")))
+        .withColumn("is_final", _is_final(F.col("_hi")))
         .withColumn("state", state)
         .drop("_hi", "_lo")
     )
@@ -147,12 +155,34 @@ def sheets_from_states(workbooks: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def gate_from_states(workbooks: DataFrame, states: DataFrame) -> DataFrame:
-    """:func:`checklist_gate` from per-sheet states (as kept by a stream)."""
+    """:func:`checklist_gate` from per-sheet states."""
     return _gate_columns(sheets_from_states(workbooks, states)).select(
         "workbook_id", "ready", "n_pending", "completed_on"
     )
 
 
+def saves_by_workbook(checklist: DataFrame) -> DataFrame:
+    """Per workbook with saves of expected sheets: ``saves``, an array of one
+    ``struct(sheet, _hi, _lo)`` for each such sheet."""
+    states = checklist_saves(checklist).where("workbook_id IS NOT NULL").groupBy("workbook_id", "sheet").agg(*state_aggs())
+    return states.groupBy("workbook_id").agg(F.collect_list(F.struct("sheet", "_hi", "_lo")).alias("saves"))
+
+
+def merge_saves(df: DataFrame, *keys: str) -> DataFrame:
+    """One row per ``keys`` (workbook_id and what goes with it) from rows of
+    :func:`saves_by_workbook`, with the gate that follows from all their saves.
+    A workbook with empty ``saves`` keeps its row."""
+    states = (
+        df.select(*keys, F.explode_outer("saves").alias("s"))
+        .groupBy(*keys, "s.sheet")
+        .agg(F.max("s._hi").alias("_hi"), F.max("s._lo").alias("_lo"))
+    )
+    state = F.when(F.col("sheet").isNotNull(), F.struct("sheet", "_hi", "_lo"))
+    books = states.groupBy(*keys).agg(F.collect_list(state).alias("saves"))
+    sheets = F.transform("saves", lambda s: F.struct(_is_final(s["_hi"]).alias("is_final"), _saved_at(s["_hi"]).alias("last_saved_at")))
+    return _gate_columns(books.withColumn("sheets", sheets)).drop("sheets")
+
+
 def _gate_columns(df: DataFrame) -> DataFrame:
     final = F.filter("sheets", lambda x: x.is_final)
     n_final = F.size(final)

@@ -27,7 +27,7 @@ from herdbook.plans._sql import ADMITTED_CTES, STATE_CTES, utc_date as sql_utc_d
 from herdbook.session import job_dir, qualified
 from herdbook.sinks.files import filesystem
 from herdbook.sources.parquet import read_table, table_path
-from herdbook.streaming.merge import merge_into, read_target, replace_by_key
+from herdbook.streaming.merge import BUCKET, merge_into, read_target, replace_by_key, stored_table
 
 
 def ingest_stream(spark: SparkSession, base_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -59,15 +59,14 @@ def append_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
     _run(stream.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
 
 
-def batches_to_folder(stream: DataFrame, out: str, checkpoint: str, output_mode: str = "append",
-                      transform=None) -> None:
+def batches_to_folder(stream: DataFrame, out: str, checkpoint: str, transform=None) -> None:
     """Write each micro-batch (through ``transform``, if given) to
     ``out/batch=<id>``, replacing a replayed one."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (transform(batch) if transform else batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    _run(stream.writeStream.outputMode(output_mode).foreachBatch(write), checkpoint)
+    _run(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def _dirs(spark: SparkSession, base_dir: str, job: str, out: str | None) -> tuple[str, str]:
@@ -156,30 +155,51 @@ FROM (SELECT DISTINCT * FROM gas_readings) GROUP BY ALL
 """
 
 
+def merge_gate_batch(spark: SparkSession, target: str, books: DataFrame) -> None:
+    """Merge ``workbook_id, saves`` rows into the gate table keyed by
+    workbook.  Only the ranges of workbooks in the batch are rewritten; the rule is
+    a maximum per sheet, so a batch may be merged again."""
+    merge_into(
+        spark, target, books, ["workbook_id"], lambda df: checklist.merge_saves(df, "workbook_id", BUCKET), bucket=_book_range()
+    )
+
+
 def stream_checklist_gate(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Readiness per registered workbook, kept up to date as checklist saves
-    stream in.  Each micro-batch stores the sheet states it changed; the gate
-    table is rewritten from the latest state of every sheet."""
-    base = out or f"{job_dir(spark, 'streams/checklist_gate')}/{hashlib.sha256(base_dir.encode()).hexdigest()[:12]}"
-    states, ckpt, gate_path = f"{base}/sheet_states", f"{base}/checkpoint", f"{base}/gate"
-    workbooks = read_table(spark, base_dir, "workbooks")
-    s = ingest_stream(spark, base_dir, "checklist_entries")
-    saves = checklist.checklist_saves(s)
-    agg = saves.groupBy("workbook_id", "sheet").agg(*checklist.state_aggs())
-    batches_to_folder(agg, states, ckpt, output_mode="update")
-    latest = (
-        spark.read.parquet(states)
-        .groupBy("workbook_id", "sheet")
-        .agg(F.max_by(F.struct("_hi", "_lo"), F.col("batch")).alias("s"))
-        .select("workbook_id", "sheet", "s._hi", "s._lo")
-    )
-    gate = checklist.gate_from_states(workbooks, checklist.state_columns(latest))
-    gate.write.mode("overwrite").parquet(gate_path)
-    return spark.read.parquet(gate_path)
+    stream in.  Each micro-batch updates its own workbooks in the stored gate
+    table.  Workbooks registered since the last run get their row first; saves of
+    workbooks not registered yet are kept for the run that finds them registered."""
+    base = out or f"{job_dir(spark, 'streams/workbook_gate')}/{hashlib.sha256(base_dir.encode()).hexdigest()[:12]}"
+    gate = f"{base}/gate"
+    books = read_table(spark, base_dir, "workbooks").select("workbook_id").where("workbook_id IS NOT NULL")
+    stored = stored_table(spark, gate)
+    new = books if stored is None else books.join(stored, "workbook_id", "left_anti")
+    new = new.withColumn("saves", F.array().cast("array<struct<sheet:string,_hi:bigint,_lo:bigint>>"))
+    if not new.isEmpty():
+        merge_gate_batch(spark, gate, new)
+
+    def update(batch: DataFrame, _: int) -> None:
+        changed = checklist.saves_by_workbook(batch).persist()
+        merge_gate_batch(spark, gate, changed)
+        changed.unpersist()
+
+    _run(ingest_stream(spark, base_dir, "checklist_entries").writeStream.foreachBatch(update), f"{base}/checkpoint")
+    stored = stored_table(spark, gate)
+    rows = checklist.merge_saves(new, "workbook_id") if stored is None else stored
+    return rows.join(books, "workbook_id", "left_semi").select("workbook_id", "ready", "n_pending", "completed_on")
 
 
 # --- keyed merges ----------------------------------------------------------------
 
+# Workbook ids are given in order of registration.  Tables keyed by workbook are
+# cut into ranges of so many ids: their number grows with the table, and the
+# workbooks being filled in at one time share a few of them.
+BOOK_RANGE = 4096
+
+
+def _book_range() -> Column:
+    return F.floor(F.col("workbook_id") / BOOK_RANGE).cast("int")
+
 
 def merge_checklist_batch(spark: SparkSession, target: str, saves: DataFrame) -> None:
     """Merge a batch of checklist saves into the current-status table keyed by
@@ -191,7 +211,7 @@ def merge_checklist_batch(spark: SparkSession, target: str, saves: DataFrame) ->
     def combine(df: DataFrame) -> DataFrame:
         return df.groupBy("workbook_id", "sheet", "_bucket").agg(F.max("_hi").alias("_hi"), F.max("_lo").alias("_lo"))
 
-    merge_into(spark, target, batch, ["workbook_id", "sheet"], combine)
+    merge_into(spark, target, batch, ["workbook_id", "sheet"], combine, bucket=_book_range())
 
 
 def checklist_status_table(spark: SparkSession, target: str) -> DataFrame:

@@ -22,12 +22,13 @@ from herdbook.sinks.files import filesystem
 BUCKET = "_bucket"
 
 
-def _stored(spark: SparkSession, target: str) -> DataFrame | None:
-    """The table at ``target``, or None before the first merge."""
+def stored_table(spark: SparkSession, target: str) -> DataFrame | None:
+    """The table at ``target``, or None before the first row."""
     try:
         return spark.read.parquet(target)
     except AnalysisException as fault:
-        if fault.getCondition() == "PATH_NOT_FOUND":
+        # A merge of no rows leaves a folder without files.
+        if fault.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
@@ -49,19 +50,20 @@ def merge_into(
     """Merge ``batch`` into the table at ``target``.
 
     ``combine`` receives the union of the touched old rows (column
-    ``_is_new`` false) and the batch rows (true) with their bucket, and must
-    return one row per key with the target's columns and ``_bucket``.  Without
+    ``_is_new`` false) and the batch rows (true) with the batch's columns and
+    their bucket, and must return one row per key with the target's columns and
+    ``_bucket``.  Without
     ``bucket``, a column that is equal in all versions of a key, rows are spread
     by the hash of their key.
     """
     target = qualified(spark, target)
     own = F.pmod(F.xxhash64(*keys), F.lit(buckets)) if bucket is None else bucket
     b = batch.withColumn(BUCKET, own).withColumn("_is_new", F.lit(True))
-    stored = _stored(spark, target)
+    stored = stored_table(spark, target)
     if stored is not None:
         touched = [row[0] for row in b.select(BUCKET).distinct().collect()]
         old = stored.where(F.col(BUCKET).isin(touched)).withColumn("_is_new", F.lit(False))
-        both = old.unionByName(b)
+        both = old.select(*b.columns).unionByName(b)
     else:
         both = b
     merged = combine(both)

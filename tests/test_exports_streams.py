@@ -8,6 +8,8 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+from herdbook.functions.sheets import EXPECTED_SHEETS
+from herdbook.operators import checklist
 from herdbook.plans import intake, publish, sharing
 from herdbook.sinks import xlsx
 from herdbook.sinks.files import FileSpec, begin_output, export_files
@@ -131,3 +133,37 @@ def test_checklist_merge_order_and_repeats_do_not_matter(spark):
     want = intake.current_checklist_status(spark, b).select("workbook_id", "sheet", "last_saved_at", "is_final")
     assert a.exceptAll(c).count() == 0 and c.exceptAll(a).count() == 0
     assert a.exceptAll(want).count() == 0 and want.exceptAll(a).count() == 0
+
+
+def test_gate_stream_updates_only_the_workbooks_of_a_delivery(spark):
+    """The last delivery concerns one workbook, in a range of its own.  All saves are
+    made up for the test."""
+    landing, out = fresh(), fresh()
+    near, far, unregistered = 1, 10 * jobs.BOOK_RANGE, 5
+    history = []
+
+    def gate_after(name, books, saves):
+        rows = [(book, sheet, status, dt.datetime(2024, 1, day)) for book, status, day, sheets in saves for sheet in sheets]
+        history.extend(rows)
+        schema = "workbook_id long, sheet string, status string, updated_at timestamp"
+        spark.createDataFrame(rows, schema).write.parquet(f"{landing}/checklist_entries.parquet/{name}")
+        registered = spark.createDataFrame([(b,) for b in books], "workbook_id long")
+        registered.write.mode("overwrite").parquet(f"{landing}/workbooks.parquet")
+        gate = sorted(jobs.stream_checklist_gate(spark, landing, out).collect())
+        assert gate == sorted(checklist.checklist_gate(registered, spark.createDataFrame(history, schema)).collect())
+        return {path for path in glob.glob(f"{out}/gate/*/*.parquet")}
+
+    first = gate_after("d1", [near, far], [(near, "Completed", 2, EXPECTED_SHEETS), (unregistered, "Completed", 2, EXPECTED_SHEETS)])
+    second = gate_after("d2", [near, far], [(far, "Completed", 3, EXPECTED_SHEETS)])
+    assert len(first & second) > 0 and all("_bucket=0" in path for path in first & second)
+    assert {path for path in first if "_bucket=0" in path} <= second
+    third = gate_after("d3", [near, far, unregistered], [(far, "In progress", 4, EXPECTED_SHEETS[:2]), (far, "Completed", 1, EXPECTED_SHEETS)])
+    assert {path for path in second if "_bucket=0" in path} <= third
+
+
+def test_gate_stream_without_workbooks_or_saves(spark):
+    landing = fresh()
+    spark.createDataFrame([], "workbook_id long").write.parquet(f"{landing}/workbooks.parquet")
+    saves = spark.createDataFrame([], "workbook_id long, sheet string, status string, updated_at timestamp")
+    saves.write.parquet(f"{landing}/checklist_entries.parquet")
+    assert jobs.stream_checklist_gate(spark, landing, fresh()).count() == 0
