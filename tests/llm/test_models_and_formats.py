@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -77,24 +78,46 @@ def test_ids_and_texts_equal_those_of_the_library(odd_docs, no_docs):
 
 def test_pages_survive_the_archive(spark, tmp_path):
     pages = [(i, f"http://a.example/{i}", ("page %d " % (i % 3)) * 30 if i % 5 else "short") for i in range(30)]
-    pages += [(None, None, None), (40, None, "WARC/1.1\r\n\r\nContent-Length: 3\r\n\r\n"), (41, "http://b.example/\r\nWARC-Type: x", "é" * 90), pages[3]]
+    pages += [(None, None, None), (40, None, "WARC/1.1\r\n\r\nContent-Length: 3\r\n\r\n"), (41, "http://b.example/\r\nWARC-Type: x", "é" * 90)]
+    pages += [pages[3], pages[3], pages[5], (None, None, None), (None, "u", "no id " * 30), (None, "u", "no id " * 30)]
     spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3).write.parquet(f"{tmp_path}/pages.parquet")
     rows = warc.page_archives(spark, str(tmp_path), f"{tmp_path}/archive").collect()
     first = {}
     for i, _, html in pages:
         if i is not None and len(html) >= 90:
             first[html] = min(first.get(html, i), i)
-    expected = set()
+    expected, seen = Counter(), set()
     for i, _, html in pages:
         data = (html or "").encode()
-        refers = first[html] if len(data) >= 100 and first[html] != i else None
-        expected.add((i, len(data), hashlib.sha256(data).hexdigest(), "response" if refers is None else "revisit", refers))
-    assert len(rows) == len(set(pages)) and {tuple(r) for r in rows} == expected
+        refers = first[html] if i is not None and len(data) >= 100 and (first[html] != i or i in seen) else None
+        seen.add(i)
+        expected[i, len(data), hashlib.sha256(data).hexdigest(), "response" if refers is None else "revisit", refers] += 1
+    assert Counter(tuple(r) for r in rows) == expected
+    assert [path.name for path in tmp_path.iterdir() if path.name.startswith("archive-")] == []
     captures = warc.assemble(warc.read_archives(spark, f"{tmp_path}/archive"))
     assert captures.where("size(requests) = 1 and size(metadata) = 1").count() == len(rows)
     assert warc.assemble(warc.read_archives(spark, f"{tmp_path}/archive").limit(0)).count() == 0
 
 
+def test_archive_of_no_and_of_very_long_pages(spark, tmp_path):
+    schema = "page_id long, url string, html string, payload string, key string"
+    spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/none/pages.parquet")
+    assert warc.page_archives(spark, f"{tmp_path}/none", f"{tmp_path}/none/archive").count() == 0
+    long = "a line\r\n\r\n" * 1_000_000
+    spark.createDataFrame([(1, "u", long, "x", "y"), (2, "v", long, "x", "y")], schema).write.parquet(f"{tmp_path}/long/pages.parquet")
+    rows = warc.page_archives(spark, f"{tmp_path}/long", f"{tmp_path}/long/archive").collect()
+    digest = hashlib.sha256(long.encode()).hexdigest()
+    assert sorted(map(tuple, rows), key=lambda r: r[0]) == [(1, len(long), digest, "response", None), (2, len(long), digest, "revisit", 1)]
+    stored = warc.read_archives(spark, f"{tmp_path}/long/archive").where("record_type = 'response'").first()
+    assert stored.payload == long.encode()
+
+
+def test_a_cut_archive_is_reported(tmp_path):
+    (tmp_path / "cut.warc").write_bytes(_record("response", "a", body=b"x" * 50)[:-20])
+    with warc._open_archive(str(tmp_path / "cut.warc")) as file, pytest.raises(ValueError, match="ends within record <a>"):
+        warc._read_record(file, True)
+
+
 def _record(kind, record_id, *more, body=b"x"):
     lines = [f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{record_id}>\r\nContent-Length: {len(body)}", *more]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
