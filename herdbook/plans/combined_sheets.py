@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -20,6 +22,9 @@ from herdbook.sources.parquet import common_schema, conform, read_table, union_p
 TABLE = ["share", "schema", "name"]
 FILE = StructField("_file", StringType())
 
+# Sheets written at a time, so that small ones do not leave the cluster idle.
+SHEETS_AT_ONCE = 4
+
 
 def _usable_files(responses: DataFrame, contents: DataFrame, out: str, folder: str) -> DataFrame:
     """The stored data files of all tables that take part: ``sheet``, ``shared_by``,
@@ -47,6 +52,22 @@ def _usable_files(responses: DataFrame, contents: DataFrame, out: str, folder: s
     return write_table(used, f"{folder}/used")
 
 
+def _write_sheet(used: DataFrame, sheet: str, known: list[tuple[StructType, str]], path: str) -> list[tuple]:
+    """Stack the files of one sheet, given their layouts and folders, at ``path``;
+    returns name, type, rows and values of each column."""
+    spark = used.sparkSession
+    schema = common_schema(stored for stored, _ in known)
+    schema = StructType([StructField(f.name.lower(), f.dataType) for f in schema])
+    owners = used.where(F.col("sheet") == sheet).select("file", "shared_by")
+    parts = []
+    for stored, folder in known:
+        rows = spark.read.schema(stored).parquet(folder).select("*", F.col("_metadata.file_name").alias(FILE.name))
+        parts.append(conform(rows, StructType([*schema, FILE])))
+    rows = union_parts(parts).join(owners, F.col(FILE.name) == F.col("file")).select("shared_by", *[f"`{name}`" for name in schema.names])
+    counts = write_table(rows, path).agg(F.count("*"), *[F.count(f"`{name}`") for name in schema.names]).first()
+    return [(sheet, f.name, f.dataType.simpleString(), counts[0], n) for f, n in zip(schema, counts[1:])]
+
+
 def combine_sheets(responses: DataFrame, contents: DataFrame, out: str) -> DataFrame:
     """Stack the tables of each data sheet, whoever shares them, to one table per sheet
     at ``out/sheets/<sheet>``, and profile its columns.
@@ -72,20 +93,10 @@ def combine_sheets(responses: DataFrame, contents: DataFrame, out: str) -> DataF
         stored = StructType.fromJson(json.loads(row.layout))
         lineage = lineage_columns(stored.names)
         layouts[row.sheet].append((StructType([f for f in stored if f.name not in lineage]), row.folder))
-    held, found = [], []
-    for sheet, known in sorted(layouts.items()):
-        schema = common_schema(stored for stored, _ in known)
-        schema = StructType([StructField(f.name.lower(), f.dataType) for f in schema])
-        owners = used.where(F.col("sheet") == sheet).select("file", "shared_by")
-        parts = []
-        for stored, path in known:
-            rows = spark.read.schema(stored).parquet(path).select("*", F.col("_metadata.file_name").alias(FILE.name))
-            parts.append(conform(rows, StructType([*schema, FILE])))
-            held += [(sheet, path, name.lower()) for name in stored.names]
-        rows = union_parts(parts).join(owners, F.col(FILE.name) == F.col("file")).select("shared_by", *[f"`{name}`" for name in schema.names])
-        table = write_table(rows, f"{out}/sheets/{sheet}")
-        counts = table.agg(F.count("*"), *[F.count(f"`{name}`") for name in schema.names]).first()
-        found += [(sheet, f.name, f.dataType.simpleString(), counts[0], n) for f, n in zip(schema, counts[1:])]
+    with ThreadPoolExecutor(SHEETS_AT_ONCE) as pool:
+        write = inheritable_thread_target(spark)(lambda item: _write_sheet(used, *item, f"{out}/sheets/{item[0]}"))
+        found = [row for profile in pool.map(write, sorted(layouts.items())) for row in profile]
+    held = [(sheet, path, name.lower()) for sheet, known in layouts.items() for stored, path in known for name in stored.names]
     holders = spark.createDataFrame(held, "sheet string, folder string, column_name string").join(used, ["sheet", "folder"])
     holders = holders.groupBy("sheet", "column_name").agg(F.count_distinct("shared_by").alias("n_tables"))
     profile = spark.createDataFrame(found, "sheet string, column_name string, column_type string, n_rows bigint, n_values bigint")
