@@ -248,6 +248,8 @@ def upsert_checklist_status(spark: SparkSession, base_dir: str, out: str | None
     groups = _groups(days, days_per_merge)
     for g in groups[:1] + groups:
         merge_checklist_batch(spark, target, saves.where(_within("updated_at", g[-1], g[0] + dt.timedelta(days=1))))
+    if not days:
+        return checklist.sheet_states(saves).select("workbook_id", "sheet", "last_saved_at", "is_final")
     return checklist_status_table(spark, target)
 
 

@@ -167,3 +167,4 @@ def test_gate_stream_without_workbooks_or_saves(spark):
     saves = spark.createDataFrame([], "workbook_id long, sheet string, status string, updated_at timestamp")
     saves.write.parquet(f"{landing}/checklist_entries.parquet")
     assert jobs.stream_checklist_gate(spark, landing, fresh()).count() == 0
+    assert jobs.upsert_checklist_status(spark, landing, fresh()).count() == 0
