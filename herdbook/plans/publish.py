@@ -39,7 +39,7 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
-def _title(stem: str, n: int, m: int) -> str:
+def table_title(stem: str, n: int, m: int) -> str:
     return f"{stem} — {n} rows × {m} cols"
 
 
@@ -80,7 +80,7 @@ def export_html_pages(
     run_id = begin_output(spark, out, "export_html_pages")
     spec = FileSpec(
         "html", stem, tuple(df.columns), page_rows, overflow="split",
-        title=lambda shard, page, n: _title(stem, n, m_cols),
+        title=lambda shard, page, n: table_title(stem, n, m_cols),
     )
     man = export_files(df, out, run_id, spec, shard_by="workbook_id", order_by=["start_time", "animal_id"])
     return man.select(
@@ -109,7 +109,7 @@ def export_in_sequence_order(spark: SparkSession, base_dir: str, out: str | None
     columns = tuple(clean.drop_lineage(rows).columns)
     out = out or job_dir(spark, "exports/gas_readings_in_order")
     run_id = begin_output(spark, out, "export_in_sequence_order")
-    specs = [FileSpec(kind, stem, columns, part_rows, title=lambda shard, page, n: _title(stem, n, len(columns))) for kind in ("xlsx", "html")]
+    specs = [FileSpec(kind, stem, columns, part_rows, title=lambda shard, page, n: table_title(stem, n, len(columns))) for kind in ("xlsx", "html")]
     parts = export_in_order(rows, out, run_id, specs, "sequence")
     return parts.select(
         F.col("part").cast("int").alias("part_no"), "n_rows", F.col("first").alias("first_sequence"), F.col("last").alias("last_sequence")
@@ -151,7 +151,7 @@ def export_table(cleaned: DataFrame, stem: str, base: str, run_id: str, formats:
         spec = FileSpec("xlsx", stem, tuple(cleaned.columns), XLSX_DATA_ROWS, overflow="split")
         export_files(cleaned, f"{base}/xlsx", run_id, spec)
     if n_cols and "html" in formats:
-        title = _title(stem, n_rows, n_cols)
+        title = table_title(stem, n_rows, n_cols)
         spec = FileSpec("html", stem, tuple(cleaned.columns), page_rows, title=lambda shard, page, n: title)
         export_files(cleaned, f"{base}/html", run_id, spec)
     return n_rows, n_cols

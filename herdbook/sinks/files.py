@@ -236,13 +236,14 @@ MANIFEST = StructType(
 )
 
 
+def html_cell(column: str) -> F.Column:
+    """The ``<td>`` of a column, rendered by Spark: text, escaped, NULL as an empty cell."""
+    return F.concat(F.lit("<td>"), F.coalesce(html_escape(F.col(f"`{column}`").cast("string")), F.lit("")), F.lit("</td>"))
+
+
 def html_rows(df: DataFrame, columns: Sequence[str]) -> F.Column:
-    """One ``<tr>`` per row, rendered by Spark: cells as text, escaped, NULL
-    as an empty cell."""
-    cells = [
-        F.concat(F.lit("<td>"), F.coalesce(html_escape(F.col(f"`{c}`").cast("string")), F.lit("")), F.lit("</td>"))
-        for c in columns
-    ]
+    """One ``<tr>`` per row of :func:`html_cell`."""
+    cells = [html_cell(c) for c in columns]
     return F.concat(F.lit("<tr>"), *cells, F.lit("</tr>")) if cells else F.lit("<tr></tr>")
 
 

@@ -94,27 +94,30 @@ def _converted(column: Column, stored: DataType, wanted: DataType) -> Column:
     return column.cast(wanted)
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """``df`` with the columns of ``schema``, found by name with case ignored: values
-    are converted, absent columns are NULL and others left out.  Zoned timestamps
-    become text as UTC time with a ``Z``, whatever the session's zone."""
+def conform(df: DataFrame, schema: StructType, *more: Column) -> DataFrame:
+    """``df`` with the columns of ``schema``, found by name with case ignored, and
+    ``more``: values are converted, absent columns are NULL and others left out.  Zoned
+    timestamps become text as UTC time with a ``Z``, whatever the session's zone."""
     stored = {field.name.lower(): field for field in df.schema}
     columns = []
     for field in schema:
         own = stored.get(field.name.lower())
         value = _converted(F.col(f"`{own.name}`"), own.dataType, field.dataType) if own else F.lit(None).cast(field.dataType)
         columns.append(value.alias(field.name))
-    return df.select(*columns)
+    return df.select(*columns, *more)
 
 
-def scan_files(spark: SparkSession, layouts: Sequence[tuple[StructType, Sequence[str]]], schema: StructType | None = None) -> DataFrame:
+def scan_files(
+    spark: SparkSession, layouts: Sequence[tuple[StructType, Sequence[str]]], schema: StructType | None = None, *more: Column
+) -> DataFrame:
     """One table from Parquet files whose schemas are known, as pairs of a schema and
     the paths of its files.
 
     The result has the columns of ``schema``, by default those of
     :func:`common_schema`.  Files that store them in the wanted types, in whatever order
     and with columns missing, are read in one scan; only files with a column of another
-    type are read by themselves and converted.
+    type are read by themselves and converted.  ``more`` columns can tell of the files
+    (``_metadata``).
     """
     wanted = schema or common_schema(layout for layout, _ in layouts)
     types = {field.name.lower(): field.dataType.simpleString() for field in wanted}
@@ -126,5 +129,5 @@ def scan_files(spark: SparkSession, layouts: Sequence[tuple[StructType, Sequence
     for alike in scans.values():
         own = common_schema(layout for layout, _ in alike)
         stored = StructType([field for field in own if field.name.lower() in types])
-        parts.append(conform(spark.read.schema(stored).parquet(*(path for _, paths in alike for path in paths)), wanted))
+        parts.append(conform(spark.read.schema(stored).parquet(*(path for _, paths in alike for path in paths)), wanted, *more))
     return union_parts(parts) if parts else spark.createDataFrame([], wanted)

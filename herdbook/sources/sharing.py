@@ -149,9 +149,9 @@ def table_file_sizes(responses: DataFrame) -> DataFrame:
     return p.select("share", "schema", "name", F.size("files").cast("int").alias("n_files"), total.alias("total_bytes"))
 
 
-def _readable_schema(content: pa.Buffer) -> StructType | None:
-    """Schema of a Parquet file as Spark reads it; None unless all pages can be read
-    and every column has a type that Spark knows."""
+def _readable_schema(content: pa.Buffer) -> tuple[StructType, int] | None:
+    """Schema of a Parquet file as Spark reads it and its number of rows; None unless
+    all pages can be read and every column has a type that Spark knows."""
     try:
         file = pq.ParquetFile(pa.BufferReader(content))
         for _ in file.iter_batches():
@@ -165,38 +165,42 @@ def _readable_schema(content: pa.Buffer) -> StructType | None:
         for at, field in enumerate(schema):
             if field.type in UNSIGNED:
                 schema = schema.set(at, pa.field(field.name, UNSIGNED[field.type]))
-        return from_arrow_schema(schema, prefer_timestamp_ntz=True)
+        return from_arrow_schema(schema, prefer_timestamp_ntz=True), file.metadata.num_rows
     except (pa.ArrowException, OSError, PySparkTypeError):
         return None
 
 
 def store_files(files: DataFrame, contents: DataFrame, folder: str) -> DataFrame:
     """Write the content behind the ``url`` of each row of ``files`` to
-    ``folder`` as a Parquet file of its own, and add its ``path`` and ``layout`` (its
-    schema as JSON): NULL where ``contents`` (``url``, ``content``) has no readable
-    table for the url.  Files with one layout share a folder."""
-    folder = qualified(files.sparkSession, folder)
+    ``folder`` as a Parquet file of its own, and add its ``path``, ``layout`` (its
+    schema as JSON) and ``n_rows``: NULL where ``contents`` (``url``, ``content``) has no
+    readable table for the url.  Files with one layout share a folder."""
+    spark = files.sparkSession
+    folder = qualified(spark, folder)
 
     def write(batches):
         store, root = filesystem(folder)
         for batch in batches:
             rows = []
             for url, content in zip(batch.column("url").to_pylist(), batch.column("content")):
-                schema = _readable_schema(content.as_buffer()) if content.is_valid else None
-                if schema is None:
-                    rows.append((url, None, None))
+                found = _readable_schema(content.as_buffer()) if content.is_valid else None
+                if found is None:
+                    rows.append((url, None, None, None))
                     continue
-                layout = schema.json()
+                layout = found[0].json()
                 part = f"layout-{_digest(layout)}"
                 store.create_dir(f"{root}/{part}", recursive=True)
                 with store.open_output_stream(f"{root}/{part}/{_digest(url)}.parquet") as out:
                     out.write(content.as_buffer())
-                rows.append((url, f"{folder}/{part}/{_digest(url)}.parquet", layout))
-            columns = zip(*rows) if rows else ([], [], [])
-            yield pa.RecordBatch.from_arrays([pa.array(column, pa.string()) for column in columns], ["url", "path", "layout"])
-
-    wanted = files.select("url").distinct().join(contents.select("url", "content"), "url", "left")
-    stored = write_table(wanted.mapInArrow(write, "url string, path string, layout string"), f"{folder}/stored")
+                rows.append((url, f"{folder}/{part}/{_digest(url)}.parquet", layout, found[1]))
+            kinds = {"url": pa.string(), "path": pa.string(), "layout": pa.string(), "n_rows": pa.int64()}
+            columns = zip(*rows) if rows else [[]] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(*column) for column in zip(columns, kinds.values())], list(kinds))
+
+    # Small files take time, not space, so their number decides how many tasks share them.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = files.select("url").distinct().hint("shuffle_hash").join(contents.select("url", "content").repartition(parts, "url"), "url", "left")
+    stored = write_table(wanted.mapInArrow(write, "url string, path string, layout string, n_rows bigint"), f"{folder}/stored")
     return files.join(stored, "url", "left")
 
 
