@@ -235,7 +235,8 @@ def load_declared_table(responses: DataFrame, partitions: str | None = None) ->
     condition on partition columns, picks the files to read.
 
     Urls and partition values reach the driver, which needs them to start the scan;
-    rows get their values by a join with this list, which Spark broadcasts if small.
+    rows get their values by a join with this list, which is broadcast, so that the rows
+    of a large file need not meet in one task.
     """
     spark = responses.sparkSession
     lines = responses.select(_response_lines(F.col("body")).alias("lines"))
@@ -265,7 +266,7 @@ def load_declared_table(responses: DataFrame, partitions: str | None = None) ->
     stored = StructType([f for f in declared if f.name.lower() not in by])
     at = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", "^file:/+", "/"), F.lit("+"), F.lit("%2B")))
     table = spark.read.schema(stored).parquet(*(row[0] for row in rows)).select("*", at.alias("_at"))
-    joined = table.join(spark.createDataFrame(rows, files.schema), F.col("_at") == F.col("_url"), "left")
+    joined = table.join(F.broadcast(spark.createDataFrame(rows, files.schema)), F.col("_at") == F.col("_url"), "left")
     lost = F.raise_error(F.concat(F.lit("no partition values for "), F.col("_at")))
     known = joined.withColumn("_known", F.when(F.col("_url").isNull(), lost).otherwise(F.lit(True))).where("_known") if by else table
     return known.select(*[F.col(f"`{name}`") for name in declared.names])
