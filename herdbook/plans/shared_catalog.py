@@ -21,7 +21,7 @@ from pyspark.sql.types import DataType, StructType
 
 from herdbook.functions.text import export_stem
 from herdbook.operators.clean import clean_table, lineage_columns
-from herdbook.plans.publish import FORMATS, HTML_PAGE_ROWS, XLSX_DATA_ROWS, export_table, table_title
+from herdbook.plans.publish import FORMATS, HTML_PAGE_ROWS, TABLES_AT_ONCE, XLSX_DATA_ROWS, export_table, table_title
 from herdbook.session import job_dir, new_run_id
 from herdbook.sinks.small_tables import export_small_tables
 from herdbook.sinks.tables import write_table
@@ -33,9 +33,6 @@ log = logging.getLogger(__name__)
 
 TABLE = ["share", "schema", "name"]
 
-# Exports that run at one time; one of a single table can leave a cluster idle.
-TABLES_AT_ONCE = 8
-
 # Columns that tables exported together have in all.
 COLUMNS_AT_ONCE = 500
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from herdbook.session import new_run_id, qualified
 from herdbook.sinks.files import BUFFER_BYTES, HtmlWriter, end_output, filesystem, html_cell
-from herdbook.sinks.xlsx import XlsxWriter
+from herdbook.sinks.xlsx import XlsxWriter, column_cells
 
 
 class _TableFiles:
@@ -52,8 +52,8 @@ class _TableFiles:
         if "parquet" in self._writers:
             self._writers["parquet"].write_batch(table)
         if "xlsx" in self._writers:
-            for row in zip(*(column.to_pylist() for column in table.columns)):
-                self._writers["xlsx"].write_row(row)
+            for cells in zip(*map(column_cells, table.columns)):
+                self._writers["xlsx"].write_cells(cells)
         if "html" in self._writers:
             for cells in zip(*(rows.column(at + self._width).to_pylist() for _, at in self._columns)):
                 self._writers["html"].write_row(f"<tr>{''.join(cells)}</tr>")

@@ -190,6 +190,19 @@ def test_declared_tables(spark, tmp_path):
         load([(one, {"day": None, "at": None})]).collect()
 
 
+def test_columns_give_the_cells_of_their_values():
+    naive = [dt.datetime(1850, 1, 1, 1, 2, 3, 4), None, dt.datetime(2024, 3, 10, 2, 30, 0, 999_999)]
+    columns = [pa.array(naive, pa.timestamp("us")), pa.array(naive, pa.timestamp("us", "UTC")), pa.array([0.1, None, float("nan")]), pa.array(["<_x000D_>", None, ""]),
+               pa.array([2**60, None, -1]), pa.array([True, None, False]), pa.array([dt.date(2024, 2, 29), None, None])]
+    by_column, by_row = io.BytesIO(), io.BytesIO()
+    one, two = (xlsx.XlsxWriter(stream, "abcdefg") for stream in (by_column, by_row))
+    for cells, values in zip(zip(*map(xlsx.column_cells, columns)), zip(*(column.to_pylist() for column in columns))):
+        one.write_cells(cells)
+        two.write_row(values)
+    one.close(), two.close()
+    assert list(xlsx.read_sheets(by_column.getvalue())) == list(xlsx.read_sheets(by_row.getvalue()))
+
+
 def test_numbered_files_keep_the_order(spark):
     rows = spark.range(1000).select((F.col("id") * 7919 % 1000).alias("n"), F.col("id").alias("sequence")).repartition(9)
     out = _fresh()
