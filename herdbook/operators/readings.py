@@ -10,12 +10,13 @@ are copies, and hashing on it spreads rows evenly whatever the skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdbook.functions.times import MICROS_PER_DAY, utc_date, utc_month
 from herdbook.operators.admission import admit_rows
 from herdbook.operators.ranking import number_rows
+from herdbook.sinks.tables import write_table
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -136,14 +137,34 @@ def approx_ch4_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFra
     )
 
 
-def suspect_values(measured: DataFrame, folder: str, spreads: float = 8.0, min_values: int = 10) -> DataFrame:
+def suspect_values(
+    measured: DataFrame, folder: str, spreads: float = 8.0, min_values: int = 10, group_rows: int = 1_000_000
+) -> DataFrame:
     """The values of ``measured`` (``workbook_id``, ``column_name``, ``value`` and others)
     that lie more than ``spreads`` spreads from the median of their workbook's column,
     with ``median`` and ``spread``, the median distance from it.
 
     Columns of a workbook with fewer than ``min_values`` values, or half of them equal,
-    have none.  Medians are exact: values are numbered in order, so that no task holds a
-    whole workbook, and the middle ones averaged.  ``folder`` keeps the ordered values."""
+    have none.  Medians are exact.  Up to ``group_rows`` values of a group are gathered in
+    one task, which takes one shuffle for both medians; larger groups are put in order over
+    the cluster (:func:`_suspect_in_order`).  ``folder`` keeps the values."""
+    group = ["workbook_id", "column_name"]
+    measured = write_table(measured, f"{folder}/measured")
+    large = measured.groupBy(*group).count().where(F.col("count") > group_rows).select(*group)
+    large = F.broadcast(write_table(large, f"{folder}/large"))
+    own = Window.partitionBy(*group)
+    known = measured.join(large, group, "left_anti").withColumn("median", F.median("value").over(own)).withColumn("_values", F.count("value").over(own))
+    known = known.where(F.col("_values") >= min_values).withColumn("_distance", F.abs(F.col("value") - F.col("median")))
+    known = known.withColumn("spread", F.median("_distance").over(own))
+    found = known.where((F.col("spread") > 0) & (F.col("_distance") > F.lit(spreads) * F.col("spread"))).select(*measured.columns, "median", "spread")
+    if large.isEmpty():
+        return found
+    return found.union(_suspect_in_order(measured.join(large, group, "left_semi").select(*measured.columns), folder, spreads, min_values))
+
+
+def _suspect_in_order(measured: DataFrame, folder: str, spreads: float, min_values: int) -> DataFrame:
+    """:func:`suspect_values` for groups of any size: values are numbered in order, so
+    that no task holds a whole workbook, and the middle ones averaged."""
     keyed = measured.withColumn("_key", F.struct("workbook_id", "column_name"))
 
     def middle(rows: DataFrame, value: str, name: str) -> tuple[DataFrame, DataFrame]:

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from herdbook.operators import yields
+from herdbook.operators import readings, yields
 from herdbook.operators.changes import row_changes
 from herdbook.plans import combined_sheets, publish, shared_catalog, sharing
 from herdbook.sinks import xlsx
@@ -203,6 +203,16 @@ def test_columns_give_the_cells_of_their_values():
     assert list(xlsx.read_sheets(by_column.getvalue())) == list(xlsx.read_sheets(by_row.getvalue()))
 
 
+def test_suspect_values_take_one_shuffle(spark, tmp_path):
+    rows = [(w, c, float(i * i % 17 + (1000 if i == 5 else 0)), i) for w in (1, 2, None) for c, n in (("a", 40), ("b", 11), ("c", 9)) for i in range(n)]
+    measured = spark.createDataFrame(rows, "workbook_id long, column_name string, value double, i int")
+    found = readings.suspect_values(measured, f"{tmp_path}/whole")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = {tuple(r) for r in found.collect()}
+    assert {r[:2] + r[3:4] for r in found} == {(w, c, 5) for w in (1, 2, None) for c in "ab"}
+    assert {tuple(r) for r in readings.suspect_values(measured, f"{tmp_path}/parts", group_rows=20).collect()} == found
+
+
 def test_numbered_files_keep_the_order(spark):
     rows = spark.range(1000).select((F.col("id") * 7919 % 1000).alias("n"), F.col("id").alias("sequence")).repartition(9)
     out = _fresh()
